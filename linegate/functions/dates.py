@@ -20,4 +20,4 @@ def parse_mdy_date(raw: Column | str) -> Column:
     """
     c = F.col(raw) if isinstance(raw, str) else raw
     t = F.btrim(c, F.lit(" \t"))
-    return F.when(t.rlike(_MDY_SHAPE), F.try_to_date(t, F.lit(RAW_DATE_FORMAT)))
+    return F.when(t.rlike(_MDY_SHAPE), F.try_to_date(t, RAW_DATE_FORMAT))
