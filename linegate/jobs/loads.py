@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linegate.jobs.sql_snippets import conformed_lines_sql, gate_counts_sql
 from linegate.operators import quality
 from linegate.operators.conform import conform_to_schema
 from linegate.plans import load, replay
@@ -107,5 +108,50 @@ def write_processed_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_processed_csv(spark, path, schema=schema)
 
 
+def append_first_new_batch(staged: DataFrame, target: TargetTable) -> int | None:
+    """Append, by column name, the new rows of the earliest batch that passes the gate,
+    has at least one row above the mark and no repeated new key.  Returns its id."""
+    mark = target.mark()
+    units = staged_units(staged).where("passed")
+    typed = conform_to_schema(staged, keep=["batch_id"])
+    new = typed.where(F.col("row_id") > F.lit(mark))
+    stats = new.groupBy("batch_id", "row_id").agg(F.count(F.lit(1)).alias("n")).groupBy("batch_id").agg(
+        F.max("n").alias("rep")
+    )
+    ok = units.join(stats.where(F.col("rep") == 1), on="batch_id", how="inner")
+    first = ok.orderBy("received_at", "batch_id").limit(1).collect()
+    if not first:
+        return None
+    batch_id = first[0]["batch_id"]
+    target.append(new.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id"))
+    return batch_id
+
+
+def recover_late_rows(staged: DataFrame, target: TargetTable) -> DataFrame:
+    """Insert staged rows of passing batches whose positive row_id is absent from the
+    target, whatever the mark; return the target afterwards.
+
+    Missing keys are taken in arrival order: among copies of one key the earliest row
+    (by arrival, then batch) is kept, so a key is inserted once."""
+    typed = conform_to_schema(staged, keep=["batch_id", "received_at"])
+    passing = staged_units(staged).where("passed").select("batch_id")
+    rows = typed.join(passing, on="batch_id", how="left_semi").where(F.col("row_id") > 0)
+    missing = rows.join(target.read().select("row_id"), on="row_id", how="left_anti")
+    first = missing.groupBy("row_id").agg(
+        F.min(F.struct("received_at", "batch_id", *[c for c in TARGET_COLUMNS if c != "row_id"])).alias("r")
+    )
+    chosen = first.select("row_id", *[F.col(f"r.{c}").alias(c) for c in TARGET_COLUMNS if c != "row_id"])
+    result = load.incremental_load_rows(chosen, target)
+    log.info("recovered %s late rows", result)
+    return target_rows(target)
+
+
 def target_rows(target: TargetTable) -> DataFrame:
     return target.read().select(*TARGET_COLUMNS)
+
+
+TRANSFORM_STAGED_BATCHES_SQL = f"""
+SELECT * FROM ({conformed_lines_sql()}) WHERE batch_id IN (SELECT batch_id FROM ({gate_counts_sql()}) WHERE passed)
+"""
+
+TARGET_ROWS_SQL = "SELECT * FROM sales_target"
