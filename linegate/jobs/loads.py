@@ -80,8 +80,7 @@ def sales_etl(
     units = files.select("file_id", "received_at").join(
         result.report.select("file_id", F.col("accepted").alias("passed")), on="file_id", how="inner"
     )
-    rows = read_processed_csv(spark, processed_dir, partition_columns=["file_id"])
-    entries = replay.replay(spark, rows, units, target, state_dir, "file_id")
+    entries = replay.replay(spark, result.lines, units, target, state_dir, "file_id")
     return entries.orderBy("seq").select(F.col("unit").alias("file_id"), *RUN_LOG_COLUMNS[1:])
 
 

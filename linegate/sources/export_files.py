@@ -25,6 +25,7 @@ from linegate.functions.text import (
     repair_utf8,
 )
 from linegate.schema import TARGET_COLUMNS
+from linegate.session import spread_rows
 
 # Values a reader turns into null, matched exactly (case and blanks matter).
 NULL_TOKENS = (
@@ -62,7 +63,9 @@ BOM = "﻿"
 def land(files: DataFrame, content: str = "content") -> DataFrame:
     """Repaired UTF-8 text with LF line ends per file, plus ``n_lines`` (LF count).
 
-    Other columns are kept; ``content`` is replaced by ``text``."""
+    Other columns are kept; ``content`` is replaced by ``text``.  Few files in few input
+    splits are first spread over the cluster, since each file's parse is CPU-heavy."""
+    files = spread_rows(files)
     text = normalize_newlines(repair_utf8(content))
     others = [c for c in files.columns if c != content]
     landed = files.select(*others, text.alias("text"))

@@ -34,6 +34,16 @@ def bind_by_name(df: DataFrame, schema: T.StructType = TARGET_SCHEMA) -> DataFra
     return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
 class TargetTable:
     """A Parquet target at ``path``.  With ``table_name`` (``db.table``) it is also
     registered in the session catalog over the same location."""
@@ -72,6 +82,11 @@ class TargetTable:
         """Highest key, 0 when empty (one scalar to the driver)."""
         return collect_mark(self.read(), self.key, 0)
 
+    def mark_and_count(self) -> tuple[int, int]:
+        """(highest key or 0, row count) in one pass."""
+        row = self.read().agg(F.coalesce(F.max(self.key), F.lit(0)).alias("m"), F.count(F.lit(1)).alias("n")).first()
+        return int(row["m"]), int(row["n"])
+
     def count(self) -> int:
         return self.read().count()
 

@@ -12,6 +12,7 @@ Patterns used:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,7 +52,11 @@ def stream_incremental_load(
     spark = stream.sparkSession
 
     def load_epoch(batch: DataFrame, epoch_id: int) -> None:
-        loads.replay_staged_batches(spark, batch, target, state_dir)
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            loads.replay_staged_batches(spark, batch, target, state_dir)
+        finally:
+            batch.unpersist()
 
     return _run(stream.writeStream.foreachBatch(load_epoch), checkpoint, available_now)
 
