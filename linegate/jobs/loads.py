@@ -31,10 +31,11 @@ RUN_LOG_COLUMNS = [
 
 
 def staged_units(staged: DataFrame) -> DataFrame:
-    """One row per staged batch: received_at and whether it passes the gate."""
-    verdicts = quality.batch_verdicts(staged, quality.staged_rules(), ["batch_id"])
-    arrival = staged.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
-    return arrival.join(verdicts, on="batch_id", how="inner")
+    """One row per staged batch: received_at and whether it passes the gate (one
+    aggregation)."""
+    return quality.batch_verdicts(
+        staged, quality.staged_rules(), ["batch_id"], extra=[F.min("received_at").alias("received_at")]
+    )
 
 
 def replay_staged_batches(spark: SparkSession, staged: DataFrame, target: TargetTable, state_dir: str) -> DataFrame:

@@ -65,9 +65,10 @@ def staged_rules() -> list[Rule]:
     return sales_rules(parse_mdy_date("order_date"), parse_mdy_date("ship_date"), F.col("discount"))
 
 
-def rule_counts(df: DataFrame, rules: list[Rule], group_by: list[str]) -> DataFrame:
-    """One row per group: ``v{rule_no}`` = violating rows of each rule (one pass)."""
-    aggs = [F.count_if(r.violation).cast("long").alias(f"v{r.rule_no}") for r in rules]
+def rule_counts(df: DataFrame, rules: list[Rule], group_by: list[str], extra: list[Column] | None = None) -> DataFrame:
+    """One row per group: ``v{rule_no}`` = violating rows of each rule (one pass), plus
+    any ``extra`` aggregates."""
+    aggs = [F.count_if(r.violation).cast("long").alias(f"v{r.rule_no}") for r in rules] + list(extra or [])
     if group_by:
         return df.groupBy(*group_by).agg(*aggs)
     return df.agg(*aggs)
@@ -100,13 +101,17 @@ def gate_report(df: DataFrame, rules: list[Rule], group_by: list[str]) -> DataFr
     )
 
 
-def batch_verdicts(df: DataFrame, rules: list[Rule], group_by: list[str]) -> DataFrame:
-    """One row per group: its key(s) and ``passed``."""
-    counts = rule_counts(df, rules, group_by)
+def batch_verdicts(
+    df: DataFrame, rules: list[Rule], group_by: list[str], extra: list[Column] | None = None
+) -> DataFrame:
+    """One row per group: its key(s), ``passed`` and any ``extra`` aggregates."""
+    extra = list(extra or [])
+    counts = rule_counts(df, rules, group_by, extra)
     passed = F.lit(True)
     for r in rules:
         passed = passed & (F.col(f"v{r.rule_no}") == 0)
-    return counts.select(*group_by, passed.alias("passed"))
+    names = [counts.columns[len(group_by) + len(rules) + i] for i in range(len(extra))]
+    return counts.select(*group_by, passed.alias("passed"), *names)
 
 
 def failure_text(messages: list[str]) -> str:
