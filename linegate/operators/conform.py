@@ -50,3 +50,25 @@ def conform_to_schema(df: DataFrame, schema: T.StructType = TARGET_SCHEMA, keep:
 def parse_dates(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace raw date columns by parsed dates (null when unparseable)."""
     return df.withColumns({c: parse_mdy_date(c) for c in columns})
+
+
+def normalize_name(name: str) -> str:
+    """Strip surrounding white space, lower-case, then each space and hyphen becomes '_'."""
+    return name.strip().lower().replace(" ", "_").replace("-", "_")
+
+
+class HeaderCollision(ValueError):
+    """Two column names become the same name after normalisation."""
+
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Rename every column by :func:`normalize_name` (metadata only, no data pass).
+
+    Raises ``HeaderCollision`` when two names clash, e.g. 'A B' together with 'a-b'."""
+    names = [normalize_name(c) for c in df.columns]
+    seen: dict[str, str] = {}
+    for raw, n in zip(df.columns, names):
+        if n in seen:
+            raise HeaderCollision(f"{seen[n]!r} and {raw!r} both normalise to {n!r}")
+        seen[n] = raw
+    return df.toDF(*names)
