@@ -169,3 +169,23 @@ def test_filter_pushdown_reaches_scan(spark, small_dir):
 
     plan = filter_new_rows(staged_lines(spark, small_dir), 123)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(row_id), GreaterThan(row_id,123)]" in plan
+
+
+
+def test_key_ordered_chunks_equal_one_load(spark, tiny_dir):
+    rows = target(spark, tiny_dir)
+    whole = TargetTable(spark, os.path.join(tempfile.mkdtemp(prefix="target-"), "t"))
+    load_plan.incremental_load(rows, whole)
+    chunked = TargetTable(spark, os.path.join(tempfile.mkdtemp(prefix="target-"), "t"))
+    bounds = [int(x) for x in rows.selectExpr("percentile(row_id, array(0.25, 0.5, 0.75))").first()[0]]
+    edges = [None, *bounds, None]
+    for lo, hi in zip(edges, edges[1:]):
+        part = rows
+        if lo is not None:
+            part = part.where(F.col("row_id") > lo)
+        if hi is not None:
+            part = part.where(F.col("row_id") <= hi)
+        load_plan.incremental_load(part, chunked)
+    a = Counter(tuple(_norm(v) for v in r) for r in whole.read().collect())
+    b = Counter(tuple(_norm(v) for v in r) for r in chunked.read().collect())
+    assert a == b and sum(a.values()) == rows.count()
