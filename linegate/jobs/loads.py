@@ -49,14 +49,22 @@ def replay_staged_batches(spark: SparkSession, staged: DataFrame, target: Target
     return entries.orderBy("seq").select(F.col("unit").alias("batch_id"), *RUN_LOG_COLUMNS[1:])
 
 
-def load_one_batch(staged: DataFrame, batch_id: int, target: TargetTable) -> DataFrame:
-    """Load the processed rows of one batch (it must pass the gate) and report the run."""
+LOAD_RESULT_SCHEMA = (
+    "batch_id long, mark long, source_rows long, new_rows long, inserted_rows long, total_rows long, status string"
+)
+
+
+def load_one_batch(staged: DataFrame, batch_id: int | None, target: TargetTable) -> DataFrame:
+    """Load the processed rows of one batch (it must pass the gate) and report the run;
+    no batch (None) gives no row."""
+    if batch_id is None:
+        return staged.sparkSession.createDataFrame([], LOAD_RESULT_SCHEMA)
     batch = staged.where(F.col("batch_id") == F.lit(batch_id))
     rows = tr.transform_staged_batches(batch).lines.drop("batch_id")
     result = load.incremental_load(rows, target)
     return staged.sparkSession.createDataFrame(
         [(batch_id, result.mark, result.source_rows, result.new_rows, result.inserted_rows, result.total_rows, result.status)],
-        "batch_id long, mark long, source_rows long, new_rows long, inserted_rows long, total_rows long, status string",
+        LOAD_RESULT_SCHEMA,
     )
 
 
