@@ -125,7 +125,7 @@ def parse_records(
     ``raw_fields`` and ``fields`` (null tokens as null).
 
     File-level values (and ``file_columns``, expressions over ``names`` and ``n_header``)
-    are computed once per file before the explode; per-record work then references only
+    are computed once per file before the explode; per-record work then uses only
     the record's own columns."""
     files = parse_headers(landed, text)
     file_columns = file_columns or {}

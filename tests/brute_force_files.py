@@ -1,4 +1,4 @@
-"""A plain-Python re-implementation of export-file handling, used as the test reference.
+"""A plain-Python, brute-force version of export-file handling, used as a test oracle.
 
 It follows the written rules directly (stdlib decoding and CSV reader), independently of
 the Spark code paths under test."""

@@ -12,7 +12,7 @@ import pytest
 from linegate.jobs import loads
 from linegate.sources.tables import export_files, target
 from linegate.sources.target_table import TargetTable
-from tests import reference_files as R
+from tests import brute_force_files as R
 from tests.oracle import _norm, duck
 
 

@@ -1,4 +1,4 @@
-"""Export-file jobs against a plain-Python reference of the same rules."""
+"""Export-file jobs against a brute-force Python version of the same rules."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pytest
 from linegate.functions.text import normalize_newlines, repair_utf8
 from linegate.jobs import export_files as J
 from linegate.sources import export_files as ef
-from tests import reference_files as R
+from tests import brute_force_files as R
 from tests.oracle import assert_same_rows
 
 FOLDERS = ["sf0.001", "odd"]
@@ -85,7 +85,7 @@ def test_headers_malformed_and_null_counts(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_file_quality_and_transform_match_reference(spark, data_root, folder):
+def test_file_quality_and_transform_match_brute_force(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     report = {r.file_id: r for r in J.file_quality_report(spark, d).collect()}
     lines = Counter(tuple(r) for r in J.transform_export_files(spark, d).collect())
