@@ -121,3 +121,24 @@ def test_record_splitting_edge_cases(spark):
     df = spark.createDataFrame([(1, text)], "file_id long, text string")
     recs = ef.parse_records(df, keep=["file_id"]).orderBy("record_no").collect()
     assert [r.raw_fields for r in recs] == [["1", "x\ny"], ["2", 'say "hi", ok'], ["3", '8" wide'], ["qr", "s"], ["4"]]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_header_collisions_and_repair_counts_match_python(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    got = {(r.file_id, r.name): (r.cnt, r.raw_names) for r in J.header_collisions(spark, d).collect()}
+    want = {}
+    for fid, content in _files(d):
+        header, _ = R.records(bytes(content))
+        by_name = {}
+        for h in header:
+            by_name.setdefault(R.norm_name(h), []).append(h)
+        for n, raws in by_name.items():
+            if len(raws) > 1:
+                want[(fid, n)] = (len(raws), raws)
+    assert got == want
+    rep = {r.file_id: (r.text, r.replaced) for r in J.repair_utf8_job(spark, d).collect()}
+    for fid, content in _files(d):
+        text = bytes(content).decode("utf-8", errors="replace")
+        already = bytes(content).count("�".encode())
+        assert rep[fid] == (text, text.count("�") - already)
