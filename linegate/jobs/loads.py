@@ -43,7 +43,10 @@ def replay_staged_batches(spark: SparkSession, staged: DataFrame, target: Target
     load into ``target``; return this run's log (one row per batch).
 
     All lines are typed, so the log counts every batch's rows; only rows of batches that
-    pass the gate are ever considered for loading."""
+    pass the gate are ever considered for loading.  Batches already in the log are left
+    out before the gate is evaluated."""
+    done = replay.LoadLog(spark, state_dir).done_units().withColumnRenamed("unit", "batch_id")
+    staged = staged.join(done, on="batch_id", how="left_anti")
     rows = conform_to_schema(staged, keep=["batch_id"])
     entries = replay.replay(spark, rows, staged_units(staged), target, state_dir, "batch_id")
     return entries.orderBy("seq").select(F.col("unit").alias("batch_id"), *RUN_LOG_COLUMNS[1:])
@@ -79,14 +82,17 @@ def sales_etl(
 ) -> DataFrame:
     """Land, transform and load export files in arrival order; return this run's log.
 
-    Landed text and processed CSV are written one folder per file.  The load reads the
-    processed CSV back (its header checked by name, records failing fast), so parsing runs
-    once and the loaded values are exactly what was written.  A second delivery of the
-    same bytes adds nothing: its keys are at or below the mark by then."""
-    result = tr.transform_export_files(files, processed_dir=processed_dir, landing_dir=landing_dir)
+    Files already in the log (loaded, skipped or rejected by an earlier run) are left out
+    before landing, so a rerun repeats no parsing.  Landed text and processed CSV are
+    written one folder per file.  The load reads this run's processed CSV back, so each
+    file is parsed once and the loaded values are exactly what was written.  A second
+    delivery of the same bytes adds nothing: its keys are at or below the mark by then."""
+    done = replay.LoadLog(spark, state_dir).done_units().withColumnRenamed("unit", "file_id")
+    todo = files.join(done, on="file_id", how="left_anti")
+    result = tr.transform_export_files(todo, processed_dir=processed_dir, landing_dir=landing_dir)
     for r in tr.rejection_reasons(result.report).collect():
         log.warning("export file %s rejected: %s", r["file_id"], "; ".join(r["reasons"]))
-    units = files.select("file_id", "received_at").join(
+    units = todo.select("file_id", "received_at").join(
         result.report.select("file_id", F.col("accepted").alias("passed")), on="file_id", how="inner"
     )
     entries = replay.replay(spark, result.lines, units, target, state_dir, "file_id")
