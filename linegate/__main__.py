@@ -15,6 +15,7 @@ import pkgutil
 from pyspark.sql import SparkSession
 
 import linegate.jobs
+from linegate.session import apply_recommended_conf
 
 
 def find_job(name: str):
@@ -34,6 +35,7 @@ def main() -> None:
     p.add_argument("--rows", type=int, default=20, help="rows to show when not writing")
     args = p.parse_args()
     spark = SparkSession.builder.appName(f"linegate-{args.job}").getOrCreate()
+    apply_recommended_conf(spark)
     df = find_job(args.job)(spark, args.tables_dir)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
