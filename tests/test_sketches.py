@@ -6,7 +6,6 @@ import pytest
 
 from linegate.jobs import sketches as J
 from linegate.operators import sketches
-from linegate.sources.tables import staged_lines, target
 from tests.oracle import duck
 
 
