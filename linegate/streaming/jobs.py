@@ -166,3 +166,26 @@ def stream_transform_export_files(
 def read_transformed(spark: SparkSession, processed_dir: str) -> DataFrame:
     """Typed lines written by the file transform, with file_id."""
     return read_processed_csv(spark, processed_dir, partition_columns=["file_id"])
+
+
+def stream_sales_etl(
+    stream: DataFrame,
+    target: TargetTable,
+    state_dir: str,
+    landing_dir: str,
+    processed_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Land, transform and load each arriving export file into ``target``, in arrival
+    order; the load log makes a re-run epoch change nothing."""
+    spark = stream.sparkSession
+
+    def etl_epoch(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            loads.sales_etl(spark, batch, target, state_dir, landing_dir, processed_dir)
+        finally:
+            batch.unpersist()
+
+    return _run(stream.writeStream.foreachBatch(etl_epoch), checkpoint, available_now)
