@@ -47,6 +47,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions sized by data, not by a fixed count.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Scan splits that fit comfortably in executor memory.
+    "spark.sql.files.maxPartitionBytes": "256m",
     # Dates and timestamps are compared in UTC.
     "spark.sql.session.timeZone": "UTC",
     # Keep the mark pushdown and column pruning reaching Parquet.
