@@ -56,7 +56,7 @@ _FIELD = r'"(?:[^"]++|"")*+"[^,\n]*+|[^,\n]*+'
 RECORD_PATTERN = r"(?:^|(?<=\n))(?:" + _FIELD + r")(?:,(?:" + _FIELD + r"))*+"
 # One field inside a record; it starts at the record start or after a comma.
 FIELD_PATTERN = r'(?:^|(?<=,))(?:"(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
-_QUOTED = r'^"((?:[^"]|"")*)"'
+_QUOTED = r'^"((?:[^"]++|"")*+)"'
 BOM = "﻿"
 
 
@@ -82,7 +82,7 @@ def unquote(field: Column) -> Column:
     """A quoted field without its quotes, ``""`` read as one quote, trailing text kept;
     an unquoted (or unterminated) field as written."""
     inner = F.regexp_replace(F.regexp_extract(field, _QUOTED, 1), '""', '"')
-    tail = F.regexp_extract(field, r'(?s)^"(?:[^"]|"")*"(.*)$', 1)
+    tail = F.regexp_extract(field, r'(?s)^"(?:[^"]++|"")*+"(.*+)$', 1)
     return F.when(field.rlike(_QUOTED), F.concat(inner, tail)).otherwise(field)
 
 

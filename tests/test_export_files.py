@@ -142,3 +142,16 @@ def test_header_collisions_and_repair_counts_match_python(spark, data_root, fold
         text = bytes(content).decode("utf-8", errors="replace")
         already = bytes(content).count("�".encode())
         assert rep[fid] == (text, text.count("�") - already)
+
+
+def test_long_quoted_fields_do_not_exhaust_the_stack(spark):
+    # made-up file content for the test: one field with 50,000 doubled quotes and one
+    # quoted field of 400,000 characters spanning a line break
+    many_quotes = '"' + 'a""' * 50000 + '"'
+    long_field = '"' + "x" * 200000 + "\n" + "y" * 200000 + '"'
+    text = f"A,B\n1,{many_quotes}\n2,{long_field}\n"
+    df = spark.createDataFrame([(1, text)], "file_id long, text string")
+    recs = ef.parse_records(df, keep=["file_id"]).orderBy("record_no").collect()
+    assert [len(r.raw_fields) for r in recs] == [2, 2]
+    assert recs[0].raw_fields[1] == 'a"' * 50000
+    assert recs[1].raw_fields[1] == "x" * 200000 + "\n" + "y" * 200000
