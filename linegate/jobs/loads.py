@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from linegate.jobs.sql_snippets import conformed_lines_sql, gate_counts_sql
 from linegate.operators import quality
 from linegate.operators.conform import conform_to_schema
+from linegate.operators.keys import within_keys_of
 from linegate.plans import load, replay
 from linegate.plans import transform as tr
 from linegate.schema import TARGET_COLUMNS, TARGET_SCHEMA
@@ -150,7 +151,7 @@ def recover_late_rows(staged: DataFrame, target: TargetTable) -> DataFrame:
     typed = conform_to_schema(staged, keep=["batch_id", "received_at"])
     passing = staged_units(staged).where("passed").select("batch_id")
     rows = typed.join(passing, on="batch_id", how="left_semi").where(F.col("row_id") > 0)
-    missing = rows.join(target.read().select("row_id"), on="row_id", how="left_anti")
+    missing = rows.join(within_keys_of(target.read().select("row_id"), rows), on="row_id", how="left_anti")
     first = missing.groupBy("row_id").agg(
         F.min(F.struct("received_at", "batch_id", *[c for c in TARGET_COLUMNS if c != "row_id"])).alias("r")
     )

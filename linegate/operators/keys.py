@@ -12,6 +12,24 @@ from pyspark.sql import functions as F
 from linegate.schema import TARGET_COLUMNS
 
 
+def key_bounds(df: DataFrame, key: str = "row_id") -> tuple[int | None, int | None]:
+    """Smallest and largest non-null key (one small aggregate; two scalars reach the
+    driver)."""
+    row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def within_keys_of(target: DataFrame, other: DataFrame, key: str = "row_id") -> DataFrame:
+    """``target`` restricted to the key range of ``other``, as literals the Parquet scan can
+    use: the target is appended in increasing key order, so its row groups are clustered
+    by key and everything outside the range is skipped from footer statistics instead of
+    being read and shuffled into the join."""
+    lo, hi = key_bounds(other, key)
+    if lo is None:
+        return target.where(F.lit(False))
+    return target.where(F.col(key).between(F.lit(lo), F.lit(hi)))
+
+
 def filter_new_rows(df: DataFrame, mark: int, key: str = "row_id") -> DataFrame:
     """Rows whose key is strictly above the mark; nulls never pass.  The comparison with a
     literal is pushed down to the Parquet scan (row groups below the mark are skipped)."""
@@ -22,7 +40,7 @@ def late_rows(staged: DataFrame, target: DataFrame, mark: int, key: str = "row_i
     """Staged rows with 0 < key <= mark whose key is absent from the target: a mark-based
     load skips them for good.  Anti join on the key only."""
     candidates = staged.where((F.col(key) > 0) & (F.col(key) <= F.lit(mark)))
-    return candidates.join(target.select(key), on=key, how="left_anti")
+    return candidates.join(within_keys_of(target.select(key), candidates, key), on=key, how="left_anti")
 
 
 def differing_columns(left: str, right: str, columns: list[str]) -> Column:
@@ -43,7 +61,7 @@ def resent_changes(
     extra = extra or []
     compare = [c for c in TARGET_COLUMNS if c != key]
     s = staged_typed.alias("s")
-    t = target.select(*TARGET_COLUMNS).alias("t")
+    t = within_keys_of(target.select(*TARGET_COLUMNS), staged_typed, key).alias("t")
     joined = s.join(t, on=F.col(f"s.{key}") == F.col(f"t.{key}"), how="inner")
     diff = differing_columns("s", "t", compare)
     return joined.select(
@@ -70,7 +88,7 @@ def key_status(
     inside = staged_typed.where((k > 0) & (k <= F.lit(mark)))
     compare = [c for c in TARGET_COLUMNS if c != key]
     s = inside.alias("s")
-    t = target.select(*TARGET_COLUMNS).alias("t")
+    t = within_keys_of(target.select(*TARGET_COLUMNS), inside, key).alias("t")
     joined = s.join(t, on=F.col(f"s.{key}") == F.col(f"t.{key}"), how="left")
     diff = differing_columns("s", "t", compare)
     status = (
