@@ -7,7 +7,7 @@ so only one row per key and partition crosses the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -176,8 +176,3 @@ def key_gaps(df: DataFrame, key: str = "row_id") -> DataFrame:
         (F.col("v_next") - 1).alias("gap_end"),
         (F.col("v_next") - F.col("v") - 1).alias("missing"),
     )
-
-
-def not_null_and(cond: Column) -> Column:
-    """A three-valued predicate where null counts as false."""
-    return F.coalesce(cond, F.lit(False))

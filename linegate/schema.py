@@ -75,7 +75,3 @@ FILE_ID = "file_id"
 
 # Raw date format of the export files: month/day/year.
 RAW_DATE_FORMAT = "M/d/yyyy"
-
-
-def target_type(name: str) -> T.DataType:
-    return TARGET_SCHEMA[name].dataType

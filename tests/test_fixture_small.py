@@ -98,3 +98,17 @@ def test_normalize_column_names(spark):
     assert normalize_column_names(df).columns == ["a___b", "cost.usd"]
     with pytest.raises(HeaderCollision):
         normalize_column_names(spark.createDataFrame([(1, 2)], "`A B` int, `a-b` int"))
+
+
+def test_lookup_by_key_and_parse_dates(spark, tiny_dir):
+    from linegate.operators.audit import lookup_by_key
+    from linegate.operators.conform import parse_dates
+    from linegate.sources.tables import staged_lines
+
+    staged = staged_lines(spark, tiny_dir)
+    some = staged.where("order_id IS NOT NULL").first().order_id
+    assert lookup_by_key(staged, "order_id", some).count() == staged.where(F.col("order_id") == some).count()
+    assert lookup_by_key(staged, "order_id", None).count() == 0
+    parsed = parse_dates(staged, ["order_date", "ship_date"])
+    assert dict(parsed.dtypes)["order_date"] == "date" and dict(parsed.dtypes)["ship_date"] == "date"
+    assert parsed.count() == staged.count()
