@@ -134,10 +134,11 @@ def _successor_of_buckets(buckets: DataFrame, level: int) -> DataFrame:
     Buckets are grouped by ``b >> SHIFT`` so each window sees a bounded number of rows;
     the last bucket of each group gets the smallest bucket of the next non-empty group,
     found by the same method one level up."""
+    if level >= len(_LEVELS) - 1:
+        # the top level holds at most 16 ids (the top bits of a 64-bit key), one window
+        return buckets.withColumn("b_next", F.lead("b").over(Window.orderBy("b"))).select("b", "b_next")
     g = buckets.withColumn("g", F.shiftright("b", _SHIFT))
     within = g.withColumn("b_next", F.lead("b").over(Window.partitionBy("g").orderBy("b")))
-    if level >= len(_LEVELS) - 1:
-        return within.select("b", "b_next")
     group_min = g.groupBy("g").agg(F.min("b").alias("gmin"))
     next_group = _successor_of_buckets(group_min.select(F.col("g").alias("b")), level + 1)
     next_group_min = next_group.join(

@@ -32,3 +32,23 @@ def test_target_audit_matches_sql(spark, data_root, job, sql, ordered, folder):
 def test_target_profile_matches_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert_same_rows(ta.target_column_profile(spark, d), d, ta.target_column_profile_sql())
+
+
+def test_key_gaps_across_buckets_signs_and_large_keys(spark):
+    from linegate.operators.audit import key_gaps
+
+    # made-up keys for the test: both signs, bucket edges and values near the long limits
+    keys = [-(2**62), -5, -4, -1, 0, 1, 2, 2**20 - 1, 2**20 + 3, 2**40, 2**40 + 2, 2**60 + 7, 2**62, 2**63 - 1, 7, 7]
+    df = spark.createDataFrame([(k,) for k in keys] + [(None,)], "row_id long")
+    got = sorted(tuple(r) for r in key_gaps(df, "row_id").collect())
+    ks = sorted(set(keys))
+    want = sorted((a + 1, b - 1, b - a - 1) for a, b in zip(ks, ks[1:]) if b > a + 1)
+    assert got == want
+
+
+def test_key_gap_across_zero(spark):
+    from linegate.operators.audit import key_gaps
+
+    df = spark.createDataFrame([(-3,), (4,), (2**63 - 1,)], "row_id long")
+    got = sorted(tuple(r) for r in key_gaps(df, "row_id").collect())
+    assert got == [(-2, 3, 6), (5, 2**63 - 2, 2**63 - 6)]
