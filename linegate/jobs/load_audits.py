@@ -13,9 +13,14 @@ from linegate.operators.keys import within_keys_of
 from linegate.sources.tables import staged_lines, target
 
 
+def _utc_date(ts: str):
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / F.lit(86400)).cast("int"))
+
+
 def batch_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per staged batch: arrival time, its earliest and latest parseable order dates, and
-    the days from the latest order date to the arrival date (one aggregation)."""
+    the days from the latest order date to the arrival date in UTC (one aggregation)."""
     s = staged_lines(spark, tables_dir)
     od = parse_mdy_date("order_date")
     per_batch = s.groupBy("batch_id").agg(
@@ -30,7 +35,7 @@ def batch_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         "lines",
         "first_order_date",
         "last_order_date",
-        F.datediff(F.to_date("received_at"), F.col("last_order_date")).cast("long").alias("lag_days"),
+        F.datediff(_utc_date("received_at"), F.col("last_order_date")).cast("long").alias("lag_days"),
     )
 
 

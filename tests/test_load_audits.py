@@ -15,3 +15,14 @@ CASES = [(la.batch_arrival_lag, la.BATCH_ARRIVAL_LAG_SQL), (la.order_totals_drif
 def test_load_audit_matches_sql(spark, data_root, job, sql, folder):
     d = f"{data_root}/{folder}"
     assert_same_rows(job(spark, d), d, sql)
+
+
+def test_arrival_lag_ignores_session_time_zone(spark, small_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        shifted = sorted(tuple(r) for r in la.batch_arrival_lag(spark, small_dir).select("batch_id", "lag_days").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    utc = sorted(tuple(r) for r in la.batch_arrival_lag(spark, small_dir).select("batch_id", "lag_days").collect())
+    assert shifted == utc
