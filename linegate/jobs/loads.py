@@ -94,7 +94,9 @@ def sales_etl(
     for r in tr.rejection_reasons(result.report).collect():
         log.warning("export file %s rejected: %s", r["file_id"], "; ".join(r["reasons"]))
     units = todo.select("file_id", "received_at").join(
-        result.report.select("file_id", F.col("accepted").alias("passed")), on="file_id", how="inner"
+        result.report.select("file_id", F.col("accepted").alias("passed"), F.col("records").alias("source_rows")),
+        on="file_id",
+        how="inner",
     )
     entries = replay.replay(spark, result.lines, units, target, state_dir, "file_id")
     return entries.orderBy("seq").select(F.col("unit").alias("file_id"), *RUN_LOG_COLUMNS[1:])
