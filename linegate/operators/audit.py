@@ -57,6 +57,12 @@ def top_duplicate_keys(df: DataFrame, keys: list[str], k: int = 10, count_alias:
     return duplicate_keys(df, keys, count_alias).orderBy(*order).limit(k)
 
 
+def top_duplicate_keys_from_counts(counts: DataFrame, keys: list[str], k: int = 10, count_alias: str = "cnt") -> DataFrame:
+    """The top-k ordering of :func:`top_duplicate_keys` over counts already computed."""
+    order = [F.desc(count_alias)] + [F.asc_nulls_last(c) for c in keys]
+    return counts.where(F.col(count_alias) > 1).orderBy(*order).limit(k)
+
+
 def lookup_by_key(df: DataFrame, key: str, value) -> DataFrame:
     """Rows whose ``key`` equals ``value`` (a literal; a null value matches nothing)."""
     if value is None:

@@ -189,3 +189,40 @@ def stream_sales_etl(
             batch.unpersist()
 
     return _run(stream.writeStream.foreachBatch(etl_epoch), checkpoint, available_now)
+
+
+def stream_top_orders(stream: DataFrame, top_dir: str, checkpoint: str, k: int = 10, available_now: bool = True) -> StreamingQuery:
+    """Maintain, epoch by epoch, the k orders with the most distinct lines (cnt > 1, ties
+    by order_id ascending).
+
+    Lines are deduplicated on (order_id, row_id) and counted per order in Spark's state
+    store; each epoch emits only the orders whose count changed.  Counts never decrease,
+    so the new top k lies within the previous top k plus the changed orders: each epoch
+    merges just those, and the work per epoch follows its changes, not the whole stream.
+    The top k of each epoch is written to its own partition, so a re-run epoch rewrites
+    only itself."""
+    spark = stream.sparkSession
+    lines = stream.where(F.col("order_id").isNotNull() & F.col("row_id").isNotNull()).select("order_id", "row_id")
+    counts = lines.dropDuplicates(["order_id", "row_id"]).groupBy("order_id").agg(F.count(F.lit(1)).alias("cnt"))
+
+    def merge_epoch(changed: DataFrame, epoch_id: int) -> None:
+        candidates = changed.select("order_id", "cnt")
+        if path_exists(spark, top_dir):
+            earlier = spark.read.parquet(top_dir).where(F.col("epoch") < epoch_id)
+            last = earlier.agg(F.max("epoch")).first()[0]
+            if last is not None:
+                candidates = candidates.unionByName(earlier.where(F.col("epoch") == last).select("order_id", "cnt"))
+        best = candidates.groupBy("order_id").agg(F.max("cnt").alias("cnt"))
+        top = audit.top_duplicate_keys_from_counts(best, ["order_id"], k)
+        _overwrite_partitions(top.withColumn("epoch", F.lit(epoch_id).cast("long")), top_dir, ["epoch"])
+
+    return _run(counts.writeStream.outputMode("update").foreachBatch(merge_epoch), checkpoint, available_now)
+
+
+def read_top_orders(spark: SparkSession, top_dir: str) -> DataFrame:
+    """The latest maintained top k."""
+    if not path_exists(spark, top_dir):
+        return spark.createDataFrame([], "order_id long, cnt long")
+    df = spark.read.parquet(top_dir)
+    last = df.agg(F.max("epoch")).first()[0]
+    return df.where(F.col("epoch") == last).select("order_id", "cnt").orderBy(F.desc("cnt"), F.asc_nulls_last("order_id"))
