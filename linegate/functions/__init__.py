@@ -1,4 +1,5 @@
-"""Column expressions used by the pipeline; all run inside the JVM (no Python UDFs)."""
+"""Column expressions used by the pipeline.  All run inside the JVM except the Unicode
+canonical name (``names.canonical_name``), an Arrow-batched pandas UDF meant for distinct values."""
 
 from linegate.functions.dates import parse_mdy_date
 from linegate.functions.numbers import to_target_decimal, to_target_int
