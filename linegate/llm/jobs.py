@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linegate.llm import quality_classifier, quality_rules
+from linegate.llm import (
+    html_extraction,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    url_filter,
+)
 from linegate.sources.tables import read_table
 
+# Hosts and paths whose pages are always, or never, crawled. The longest one that fits wins.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+SECRET_VOCABULARY = "byte_bpe_50k.tiktoken"
+
 
 def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countable facts and the keep-or-drop verdict of every document."""
@@ -26,3 +44,22 @@ def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_classifier.score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", F.col("accepted").cast("int").alias("predicted")
     )
+
+
+def filter_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's URL."""
+    return url_filter.filter_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_extraction.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def scan_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and place of the secrets in every document.
+
+    The vocabulary is read from the folder that the variable ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], SECRET_VOCABULARY)
+    return secret_scan.scan_secrets(read_table(spark, tables_dir, "documents"), vocabulary)
