@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linegate.llm import (
+    decontamination,
     html_extraction,
     quality_classifier,
     quality_rules,
@@ -63,3 +64,9 @@ def scan_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], SECRET_VOCABULARY)
     return secret_scan.scan_secrets(read_table(spark, tables_dir, "documents"), vocabulary)
+
+
+def find_benchmark_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that quotes a benchmark item, with the item and the number of edits."""
+    docs = read_table(spark, tables_dir, "documents")
+    return decontamination.find_quotes(docs, read_table(spark, tables_dir, "benchmark"))
