@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linegate.llm import (
     decontamination,
     html_extraction,
+    ngram_join,
     quality_classifier,
     quality_rules,
     secret_scan,
@@ -70,3 +71,8 @@ def find_benchmark_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that quotes a benchmark item, with the item and the number of edits."""
     docs = read_table(spark, tables_dir, "documents")
     return decontamination.find_quotes(docs, read_table(spark, tables_dir, "benchmark"))
+
+
+def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates and its number of links."""
+    return ngram_join.join_similar(read_table(spark, tables_dir, "documents"))
