@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linegate.llm import (
     decontamination,
     html_extraction,
+    line_dedup,
     ngram_join,
     quality_classifier,
     quality_rules,
@@ -76,3 +77,9 @@ def find_benchmark_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near duplicates and its number of links."""
     return ngram_join.join_similar(read_table(spark, tables_dir, "documents"))
+
+
+def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the later copies of passages that repeat across the corpus."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
