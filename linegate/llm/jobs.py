@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linegate.llm import (
     decontamination,
+    domain_mixing,
     html_extraction,
     line_dedup,
     ngram_join,
@@ -27,6 +28,8 @@ URL_RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
+# Share of the training tokens that each language should have.
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.17, "es": 0.13}
 SECRET_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
@@ -83,3 +86,15 @@ def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the later copies of passages that repeat across the corpus."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
+
+
+def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The language of the documents that people have labelled, as ``doc_id`` and ``domain``."""
+    return docs.select("doc_id", F.col("lang").alias("domain")).join(labels.select("doc_id"), "doc_id", "left_semi")
+
+
+def mix_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document should be seen so that the languages get their weights."""
+    docs = read_table(spark, tables_dir, "documents")
+    labelled = labelled_languages(docs, read_table(spark, tables_dir, "labels"))
+    return domain_mixing.mix_to_weights(docs.select("doc_id", "text"), labelled, LANGUAGE_WEIGHTS).drop("text")
