@@ -80,12 +80,17 @@ def _rate(posteriors: Column, steps: list[list[float]], least: float) -> Column:
     if not steps:
         return rate
     gradients = F.array(*(F.array(*(F.lit(x) for x in step)) for step in steps))
-    return F.aggregate(
-        gradients, rate,
-        lambda r, step: F.greatest(
-            F.lit(least), r - F.aggregate(F.zip_with(step, posteriors, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-        ),
-    )
+
+    def after_all_steps(chances: Column) -> Column:
+        return F.aggregate(
+            gradients, rate,
+            lambda r, step: F.greatest(
+                F.lit(least), r - F.aggregate(F.zip_with(step, chances, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+            ),
+        )
+
+    # Bound to a one-element array, the posteriors are computed once and not in every step.
+    return F.transform(F.array(posteriors), after_all_steps)[0]
 
 
 def fit_steps(members: DataFrame, weights: list[float], least: float = 0.0) -> list[list[float]]:
@@ -140,4 +145,6 @@ def repeat_by_rate(docs: DataFrame) -> DataFrame:
     """
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     times = F.floor(F.col("rate") + chance).cast("int")
-    return docs.withColumn("repeat", F.explode(F.when(times > 0, F.sequence(F.lit(1), times)).otherwise(F.array().cast("array<int>"))))
+    return docs.select("*", F.posexplode(F.array_repeat(F.lit(True), times)).alias("repeat", "_seen")).drop("_seen").withColumn(
+        "repeat", F.col("repeat") + 1
+    )
