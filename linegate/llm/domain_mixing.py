@@ -20,6 +20,7 @@ SAMPLE_ROWS = 5_000  # most labelled documents that the classifier learns from
 WORDS_PER_DOMAIN = 32
 TOLERANCE = 1e-4  # largest miss of a domain's tokens, relative to its target
 MOST_STEPS = 100
+LEAST_GAIN = 0.99  # a step that leaves more of the squared misses than this is the last
 
 
 def _words(text: Column) -> Column:
@@ -108,10 +109,14 @@ def fit_steps(members: DataFrame, weights: list[float], least: float = 0.0) -> l
     start = totals([])
     total = max((s / w for s, w in zip(start, weights, strict=True) if w > 0), default=0.0)
     steps: list[list[float]] = []
+    loss = float("inf")
     while total and len(steps) < MOST_STEPS:
         misses = [n - total * w if s else 0.0 for n, w, s in zip(totals(steps), weights, start, strict=True)]
         if all(abs(miss) <= TOLERANCE * total * w for miss, w in zip(misses, weights, strict=True)):
             break
+        before, loss = loss, sum(miss**2 / s for miss, s in zip(misses, start, strict=True) if s)
+        if loss > LEAST_GAIN * before:
+            break
         steps.append([miss / s if s else 0.0 for miss, s in zip(misses, start, strict=True)])
     return steps
 

@@ -22,7 +22,7 @@ from linegate.llm.ngrams import word_hashes
 BUCKET_BITS = 16
 NGRAM_BYTES = 4
 LONGEST_RUN = 8  # runs of this many equal words or more share one feature
-SAMPLE_ROWS = 6_000  # most labelled documents that the model is fitted on
+SAMPLE_ROWS = 3_000  # most labelled documents that the model is fitted on
 ACCEPT_SCORE = 0.7
 
 
@@ -82,15 +82,16 @@ def fit_hinge_loss(
     signs = 2.0 * labels - 1
     slack = np.bincount(labels, minlength=2)[labels] / len(labels) / penalty
     alphas = np.zeros(len(rows))
-    values = [scale[found] / np.sqrt(max(1, len(found))) for found in rows]
-    curvature = np.array([v @ v for v in values]) + slack
+    lengths = np.sqrt([max(1, len(found)) for found in rows])
+    curvature = np.array([scale[found] @ scale[found] for found in rows]) / lengths**2 + slack
     order = np.random.default_rng(0)
     for _ in range(passes):
         for i in order.permutation(len(rows)):
-            gradient = signs[i] * (weights[rows[i]] @ values[i]) - 1 + slack[i] * alphas[i]
+            values = scale[rows[i]] / lengths[i]
+            gradient = signs[i] * (weights[rows[i]] @ values) - 1 + slack[i] * alphas[i]
             alpha = max(0.0, alphas[i] - gradient / curvature[i])
             if alpha != alphas[i]:
-                weights[rows[i]] += (alpha - alphas[i]) * signs[i] * values[i]
+                weights[rows[i]] += (alpha - alphas[i]) * signs[i] * values
                 alphas[i] = alpha
     return weights * scale
 
