@@ -18,9 +18,9 @@ from linegate.session import checkpoint_root
 
 SAMPLE_ROWS = 5_000  # most labelled documents that the classifier learns from
 WORDS_PER_DOMAIN = 32
-TOLERANCE = 1e-4  # largest miss of a domain's tokens, relative to its target
-MOST_STEPS = 100
-LEAST_GAIN = 0.99  # a step that leaves more of the squared misses than this is the last
+TOLERANCE = 1e-3  # largest miss of a domain's tokens, relative to its target
+MOST_STEPS = 50
+LEAST_GAIN = 0.95  # a step that leaves more of the squared misses than this is the last
 
 
 def _words(text: Column) -> Column:
