@@ -16,6 +16,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import pkgutil
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,7 +49,8 @@ def run_pipeline(spark: SparkSession, args: argparse.Namespace):
         raise SystemExit("etl-files needs --work for landed text and processed CSV")
     work = args.work.rstrip("/")
     return loads.sales_etl(
-        spark, export_files(spark, args.tables_dir), target, args.state, f"{work}/landing", f"{work}/processed"
+        spark, export_files(spark, args.tables_dir), target, args.state, f"{work}/landing",
+        f"{work}/processed/run={uuid.uuid4().hex}",  # so a run reads back its own files only
     )
 
 

@@ -30,3 +30,16 @@ def canonical_name(c: Column | str) -> Column:
     """Column form of :func:`canonical_text` (Arrow-batched; Spark has no Unicode
     normalisation of its own).  Apply it to distinct values, not to every row."""
     return _canonical(F.col(c) if isinstance(c, str) else c)
+
+
+def matching_text(s: str | None) -> str | None:
+    """What equals for texts that differ only in outer blanks, case or Unicode form; null if
+    nothing but blanks is left."""
+    folded = unicodedata.normalize("NFD", s or "").strip().casefold()
+    return unicodedata.normalize("NFC", folded) or None
+
+
+@pandas_udf(T.StringType())
+def matching_key(texts: pd.Series) -> pd.Series:
+    """Column form of :func:`matching_text`.  Apply it to distinct values, not to every row."""
+    return texts.map(matching_text)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,11 +11,23 @@ from linegate.schema import DECIMAL
 
 
 def to_target_decimal(c: Column | str) -> Column:
-    """A double as decimal(28,10), rounded half up at 10 places; NaN, infinities and
-    values too large for the type become null instead of failing the job."""
+    """A double as decimal(28,10), its exact binary value rounded half up at 10 places; NaN,
+    infinities and values too large for the type become null instead of failing the job.
+
+    A cast would round the shortest decimal text of the double, which can lie on the other
+    side of a tie.  Here the fraction is split into two halves of at most 27 bits, so that
+    their products with 10**10 are exact."""
     c = F.col(c) if isinstance(c, str) else c
-    finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-    return F.when(finite, c.try_cast(DECIMAL))
+    size = F.abs(c)
+    fraction = size - F.floor(size)
+    shifted = fraction * F.lit(float(2**27 + 1))
+    high = shifted - (shifted - fraction)
+    low = fraction - high
+    units = F.floor(fraction * 1e10)
+    up = F.when((high * 1e10 - units - 0.5) + low * 1e10 >= 0, 1).otherwise(0)
+    rounded = F.floor(size).cast("decimal(19,0)") + (units + up).cast("decimal(11,0)") * F.lit(Decimal("1e-10"))
+    rounded = rounded.try_cast(DECIMAL)
+    return F.when(size < 1e18, F.when(c < 0, -rounded).otherwise(rounded)).try_cast(DECIMAL)
 
 
 def to_target_int(c: Column | str) -> Column:

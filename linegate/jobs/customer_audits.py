@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linegate.functions.names import canonical_name
-from linegate.sources.tables import staged_lines, target
+from linegate.functions.names import canonical_name, matching_key
+from linegate.sources.tables import read_table, staged_lines, target
 
 
 def name_variants(lines: DataFrame, column: str = "customer_name") -> DataFrame:
@@ -34,3 +34,34 @@ def customer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
         target(spark, tables_dir).select("customer_name")
     )
     return name_variants(names)
+
+
+def inconsistent_customers(lines: DataFrame) -> DataFrame:
+    """Customers with more than one segment or province: customer_name, segments, provinces.
+
+    Texts are equal if they differ only in outer blanks, case or Unicode form, and are shown
+    in their smallest spelling.  Blank values don't count.  Only distinct combinations of the
+    three texts are normalised and grouped by customer."""
+    texts = {"customer_name": "name", "customer_segment": "segment", "province": "province"}
+    known = lines.select(*texts).distinct().select("*", *(matching_key(c).alias(f"{k}_key") for c, k in texts.items()))
+    named = known.where("name_key is not null").select("name_key", "segment_key", "province_key")
+    for column, kind in texts.items():
+        spelling = known.groupBy(f"{kind}_key").agg(F.min(column).alias(kind)).where(f"{kind}_key is not null")
+        named = named.join(spelling, f"{kind}_key", "left")
+    return (
+        named.groupBy(F.col("name").alias("customer_name"))
+        .agg(
+            F.sort_array(F.collect_set("segment")).alias("segments"),
+            F.sort_array(F.collect_set("province")).alias("provinces"),
+        )
+        .where((F.size("segments") > 1) | (F.size("provinces") > 1))
+    )
+
+
+def customer_segment_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers that carry more than one segment or province across the target and all
+    staged lines, those of the following year included."""
+    columns = ["customer_name", "customer_segment", "province"]
+    tables = [target(spark, tables_dir), staged_lines(spark, tables_dir), read_table(spark, tables_dir, "order_lines_2014")]
+    first, second, third = (t.select(*columns) for t in tables)
+    return inconsistent_customers(first.union(second).union(third))

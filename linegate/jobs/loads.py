@@ -91,7 +91,7 @@ def sales_etl(
     done = replay.LoadLog(spark, state_dir).done_units().withColumnRenamed("unit", "file_id")
     todo = files.join(done, on="file_id", how="left_anti")
     result = tr.transform_export_files(todo, processed_dir=processed_dir, landing_dir=landing_dir)
-    for r in tr.rejection_reasons(result.report).collect():
+    for r in tr.rejection_reasons(result.report).orderBy("file_id").limit(quality.MOST_LISTED).collect():
         log.warning("export file %s rejected: %s", r["file_id"], "; ".join(r["reasons"]))
     units = todo.select("file_id", "received_at").join(
         result.report.select("file_id", F.col("accepted").alias("passed"), F.col("records").alias("source_rows")),

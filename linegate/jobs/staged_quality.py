@@ -3,6 +3,8 @@ violating lines, column profile and typing as the target."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from linegate.operators.conform import conform_to_schema
 from linegate.schema import STAGED_COLUMNS
 from linegate.sources.tables import staged_lines
 
+log = logging.getLogger(__name__)
+
 
 def parse_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw order and ship dates next to their parsed values (null when unparseable)."""
@@ -103,9 +107,14 @@ CHECK_SHIP_NOT_BEFORE_ORDER_SQL = _check_sql(4)
 def quality_gate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rule's violations per batch and whether the batch passes, in one pass.
 
-    The report is returned even when batches fail; use
-    :func:`linegate.operators.quality.raise_on_failures` to stop a run on failures."""
-    return quality.gate_report(staged_lines(spark, tables_dir), quality.staged_rules(), ["batch_id"])
+    Failing batches raise an error that lists their failed messages; it is logged, and the
+    report is still returned."""
+    report = quality.gate_report(staged_lines(spark, tables_dir), quality.staged_rules(), ["batch_id"])
+    try:
+        quality.raise_on_failures(report, ["batch_id"])
+    except quality.DataQualityError as e:
+        log.warning("%s", e)
+    return report
 
 
 QUALITY_GATE_REPORT_SQL = f"""

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linegate.operators import audit
 from linegate.sources.tables import target
+from linegate.sources.target_table import TargetTable
+
+log = logging.getLogger(__name__)
 
 TOP_K = 10
 
@@ -125,10 +130,24 @@ GROUP BY n_lines
 def primary_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """row_id values that are null or repeated; empty when row_id can be the primary key.
 
-    Use :func:`linegate.operators.audit.enforce_primary_key` to fail a job on violations."""
+    To declare the key as well, or fail, use :func:`declare_primary_key`."""
     return audit.primary_key_violations(target(spark, tables_dir), "row_id")
 
 
+def declare_primary_key(table: TargetTable) -> DataFrame:
+    """Record a catalog table's key as its property ``primary_key`` if no value is null or
+    repeated, and return the empty list of violations.  Otherwise log the first violations
+    and fail."""
+    rows = table.read()
+    try:
+        audit.enforce_primary_key(rows, table.key)
+    except audit.PrimaryKeyViolation as e:
+        log.error("%s", e)
+        raise
+    table.spark.sql(f"ALTER TABLE {table.table_name} SET TBLPROPERTIES ('primary_key' = '{table.key}')")
+    return audit.primary_key_violations(rows, table.key)
+
+
 PRIMARY_KEY_CHECK_SQL = """
 SELECT row_id, CAST(COUNT(*) AS BIGINT) AS cnt FROM sales_target
 GROUP BY row_id HAVING row_id IS NULL OR COUNT(*) > 1

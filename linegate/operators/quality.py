@@ -118,6 +118,9 @@ def failure_text(messages: list[str]) -> str:
     return "\n".join([FAILURE_HEADER, *messages])
 
 
+MOST_LISTED = 200
+
+
 class DataQualityError(ValueError):
     """A batch broke at least one rule of the gate."""
 
@@ -125,8 +128,10 @@ class DataQualityError(ValueError):
 def raise_on_failures(report: DataFrame, group_by: list[str]) -> None:
     """Raise one error listing, per failing group, its failed messages in rule order.
 
-    Only failed (group, rule) rows reach the driver: at most four per failing group."""
-    failed = report.where("failed").select(*group_by, "rule_no", "message").collect()
+    The error lists the first ``MOST_LISTED`` failed rules and counts the rest; the report
+    itself holds them all."""
+    failures = report.where("failed").select(*group_by, "rule_no", "message")
+    failed = failures.orderBy(*group_by, "rule_no").limit(MOST_LISTED).collect()
     if not failed:
         return
     by_group: dict[tuple, list[tuple[int, str]]] = {}
@@ -137,6 +142,8 @@ def raise_on_failures(report: DataFrame, group_by: list[str]) -> None:
         msgs = [m for _, m in sorted(by_group[key])]
         label = ", ".join(f"{g}={v}" for g, v in zip(group_by, key))
         parts.append(f"[{label}]\n" + failure_text(msgs) if label else failure_text(msgs))
+    if len(failed) == MOST_LISTED:
+        parts.append(f"and {failures.count() - MOST_LISTED} more failed rules")
     raise DataQualityError("\n".join(parts))
 
 

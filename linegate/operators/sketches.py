@@ -52,7 +52,8 @@ def heavy_hitters(df: DataFrame, key: str, capacity: int = 2000) -> DataFrame:
             total = _misra_gries(total, capacity)
             yield pd.DataFrame({key: total.index.to_numpy(), "est_cnt": total.to_numpy().astype("int64")})
 
-    summaries = df.select(key).mapInPandas(summarise, out_schema)
+    # Without nulls pandas keeps whole-number keys as integers, so large ids stay exact.
+    summaries = df.select(key).where(F.col(key).isNotNull()).mapInPandas(summarise, out_schema)
     return summaries.groupBy(key).agg(F.sum("est_cnt").alias("est_cnt"))
 
 

@@ -62,11 +62,3 @@ def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the settings above on a session (runtime-settable ones only)."""
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
-
-
-def spread_rows(df):
-    """Round-robin ``df`` over the cluster's default parallelism when it has fewer input
-    partitions than that (few, CPU-heavy rows such as whole files in one small Parquet
-    split); large inputs already have enough splits and are returned unchanged."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -93,5 +93,7 @@ class TargetTable:
     def append(self, rows: DataFrame) -> None:
         """Append rows in one job commit, matching columns by name.  Rows are sorted by key
         within each task so Parquet row-group statistics serve later mark lookups and
-        key filters."""
+        key filters.  Readers by table name see the new rows at once."""
         bind_by_name(rows, self.schema).sortWithinPartitions(self.key).write.mode("append").parquet(self.path)
+        if self.table_name and self.spark.catalog.tableExists(self.table_name):
+            self.spark.catalog.refreshTable(self.table_name)

@@ -15,13 +15,15 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from linegate.jobs import loads
 from linegate.operators import audit, keys, quality
 from linegate.plans import transform as tr
+from linegate.schema import TARGET_SCHEMA
 from linegate.sources.processed_csv import read_processed_csv
-from linegate.sources.target_table import TargetTable, path_exists
+from linegate.sources.target_table import TargetTable, list_dirs, path_exists
 
 
 def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -44,6 +46,12 @@ def _overwrite_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "p
     )
 
 
+def _read_epochs(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """What all epochs wrote under ``path``; no rows if none wrote any."""
+    schema = f"{columns}, epoch long"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def stream_incremental_load(
     stream: DataFrame, target: TargetTable, state_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -105,21 +113,6 @@ def order_line_totals(spark: SparkSession, totals_dir: str, distinct_dir: str) -
     return total.select(F.col("total_rows").cast("long"), F.lit(distinct).cast("long").alias("distinct_orders"))
 
 
-def stream_order_lines(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep every distinct (order_id, row_id) line seen so far, both non-null: a row_id
-    seen again, in any batch, adds nothing."""
-    k = F.col("row_id")
-    lines = stream.where(F.col("order_id").isNotNull() & k.isNotNull()).select("order_id", "row_id")
-    firsts = lines.dropDuplicates(["order_id", "row_id"])
-    return _run(firsts.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint, available_now)
-
-
-def top_orders_from_lines(spark: SparkSession, lines_dir: str, k: int = 10) -> DataFrame:
-    """The k orders with the most distinct lines (more than one), ties by order_id."""
-    lines = spark.read.parquet(lines_dir)
-    return audit.top_duplicate_keys(lines, ["order_id"], k)
-
-
 def stream_late_rows(
     stream: DataFrame, target_max: int, out_dir: str, state_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -132,11 +125,8 @@ def stream_late_rows(
     spark = stream.sparkSession
 
     def flag_epoch(batch: DataFrame, epoch_id: int) -> None:
-        prior = target_max
-        if path_exists(spark, state_dir):
-            row = spark.read.parquet(state_dir).where(F.col("epoch") < epoch_id).agg(F.max("max_key")).first()
-            if row[0] is not None:
-                prior = max(prior, int(row[0]))
+        earlier = _read_epochs(spark, state_dir, "max_key long").where(F.col("epoch") < epoch_id)
+        prior = max(target_max, earlier.agg(F.max("max_key")).first()[0] or target_max)
         flagged = keys.rows_below_prior(batch, prior).withColumn("epoch", F.lit(epoch_id).cast("long"))
         _overwrite_partitions(flagged, out_dir, ["epoch"])
         top = batch.where(F.col("row_id") > 0).agg(F.max("row_id").alias("max_key"))
@@ -146,26 +136,27 @@ def stream_late_rows(
 
 
 def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    if not path_exists(spark, out_dir):
-        return spark.createDataFrame([], "batch_id long, row_id long, prior_max long")
-    return spark.read.parquet(out_dir).select("batch_id", "row_id", "prior_max")
+    return _read_epochs(spark, out_dir, "batch_id long, row_id long, prior_max long").drop("epoch")
 
 
 def stream_transform_export_files(
     stream: DataFrame, landing_dir: str, processed_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Land and transform each arriving export file alone; landed text and processed CSV
-    are written one folder per file_id, so a re-run epoch replaces its own folders."""
+    are written one folder per file_id, the CSV in a folder per epoch, so a re-run epoch
+    replaces its own folders and reads back no others."""
 
     def transform_epoch(batch: DataFrame, epoch_id: int) -> None:
-        tr.transform_export_files(batch, processed_dir=processed_dir, landing_dir=landing_dir)
+        tr.transform_export_files(batch, processed_dir=f"{processed_dir}/epoch={epoch_id}", landing_dir=landing_dir)
 
     return _run(stream.writeStream.foreachBatch(transform_epoch), checkpoint, available_now)
 
 
 def read_transformed(spark: SparkSession, processed_dir: str) -> DataFrame:
-    """Typed lines written by the file transform, with file_id."""
-    return read_processed_csv(spark, processed_dir, partition_columns=["file_id"])
+    """Typed lines written by the file transform, with file_id; none if no file was accepted."""
+    if not any(list_dirs(spark, f"{processed_dir}/{epoch}") for epoch in list_dirs(spark, processed_dir)):
+        return spark.createDataFrame([], T.StructType([*TARGET_SCHEMA.fields, T.StructField("file_id", T.LongType())]))
+    return read_processed_csv(spark, processed_dir, partition_columns=["file_id", "epoch"]).drop("epoch")
 
 
 def stream_sales_etl(
@@ -184,7 +175,7 @@ def stream_sales_etl(
     def etl_epoch(batch: DataFrame, epoch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            loads.sales_etl(spark, batch, target, state_dir, landing_dir, processed_dir)
+            loads.sales_etl(spark, batch, target, state_dir, landing_dir, f"{processed_dir}/epoch={epoch_id}")
         finally:
             batch.unpersist()
 
@@ -207,11 +198,10 @@ def stream_top_orders(stream: DataFrame, top_dir: str, checkpoint: str, k: int =
 
     def merge_epoch(changed: DataFrame, epoch_id: int) -> None:
         candidates = changed.select("order_id", "cnt")
-        if path_exists(spark, top_dir):
-            earlier = spark.read.parquet(top_dir).where(F.col("epoch") < epoch_id)
-            last = earlier.agg(F.max("epoch")).first()[0]
-            if last is not None:
-                candidates = candidates.unionByName(earlier.where(F.col("epoch") == last).select("order_id", "cnt"))
+        earlier = _read_epochs(spark, top_dir, "order_id long, cnt long").where(F.col("epoch") < epoch_id)
+        last = earlier.agg(F.max("epoch")).first()[0]
+        if last is not None:
+            candidates = candidates.unionByName(earlier.where(F.col("epoch") == last).select("order_id", "cnt"))
         best = candidates.groupBy("order_id").agg(F.max("cnt").alias("cnt"))
         top = audit.top_duplicate_keys_from_counts(best, ["order_id"], k)
         _overwrite_partitions(top.withColumn("epoch", F.lit(epoch_id).cast("long")), top_dir, ["epoch"])
@@ -221,8 +211,6 @@ def stream_top_orders(stream: DataFrame, top_dir: str, checkpoint: str, k: int =
 
 def read_top_orders(spark: SparkSession, top_dir: str) -> DataFrame:
     """The latest maintained top k."""
-    if not path_exists(spark, top_dir):
-        return spark.createDataFrame([], "order_id long, cnt long")
-    df = spark.read.parquet(top_dir)
+    df = _read_epochs(spark, top_dir, "order_id long, cnt long")
     last = df.agg(F.max("epoch")).first()[0]
     return df.where(F.col("epoch") == last).select("order_id", "cnt").orderBy(F.desc("cnt"), F.asc_nulls_last("order_id"))

@@ -7,8 +7,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from linegate.functions.names import canonical_text
-from linegate.jobs.customer_audits import customer_name_variants, name_variants
+from linegate.functions.names import canonical_text, matching_text
+from linegate.jobs.customer_audits import (
+    customer_name_variants,
+    customer_segment_consistency,
+    name_variants,
+)
 from tests.oracle import duck
 
 
@@ -40,3 +44,27 @@ def test_variants_on_made_up_names(spark):
     df = spark.createDataFrame(rows, "customer_name string")
     got = name_variants(df).collect()
     assert len(got) == 1 and got[0].n_variants == 3 and got[0].n_lines == 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_inconsistent_customers_match_python(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    columns = "customer_name, customer_segment, province"
+    _, rows = duck(d, " UNION ".join(f"SELECT {columns} FROM {t}" for t in ("sales_target", "order_lines", "order_lines_2014")))
+    shown = [{}, {}, {}]
+    held = defaultdict(lambda: (set(), set()))
+    for row in rows:
+        keys = [matching_text(v) for v in row]
+        for spellings, key, value in zip(shown, keys, row):
+            if key:
+                spellings[key] = min(spellings.get(key, value), value)
+        if keys[0]:
+            for found, key in zip(held[keys[0]], keys[1:]):
+                found.update([key] if key else [])
+    want = {
+        shown[0][name]: tuple(sorted(s[k] for k in found) for s, found in zip(shown[1:], both))
+        for name, both in held.items() if max(map(len, both)) > 1
+    }
+    got = customer_segment_consistency(spark, d).collect()
+    assert {r.customer_name: (r.segments, r.provinces) for r in got} == want
+    assert len(got) == len(want) > 0

@@ -123,6 +123,32 @@ def test_restart_before_append_replans(spark, small_dir):
     assert loads.target_rows(t).count() == len(want_rows)
 
 
+def test_restart_after_partly_published_append(spark, small_dir):
+    """A run that published only the highest keys of its append is completed on restart."""
+    want_rows, _ = _simulate(small_dir)
+    t = _seed(spark, small_dir)
+    state = tempfile.mkdtemp(prefix="state-")
+    original = TargetTable.append
+
+    def publish_top_keys(self, rows):
+        top = rows.agg(F.max("row_id")).first()[0]
+        original(self, rows.where(F.col("row_id") > top - 50))
+        raise RuntimeError("stopped")
+
+    TargetTable.append = publish_top_keys
+    try:
+        with pytest.raises(RuntimeError):
+            loads.replay_staged_batches(spark, staged_lines(spark, small_dir), t, state)
+    finally:
+        TargetTable.append = original
+    assert loads.target_rows(t).count() < len(want_rows)
+    with pytest.raises(rp.ReplayConflict):
+        loads.replay_staged_batches(spark, staged_lines(spark, small_dir).limit(0), t, state)
+    loads.replay_staged_batches(spark, staged_lines(spark, small_dir), t, state)
+    got = Counter(tuple(_norm(v) for v in r) for r in loads.target_rows(t).collect())
+    assert got == Counter(tuple(_norm(v) for v in r) for r in want_rows)
+
+
 LOAD_CASES = [
     # target keys, batch keys, inserted keys, status
     ([], [1, 2, 3], [1, 2, 3], "loaded"),
@@ -132,6 +158,8 @@ LOAD_CASES = [
     ([], [-1, 0, None, 1], [1], "loaded"),
     ([1, 2, 3], [2, 2, 4], [4], "loaded"),
     ([1, 2, 3], [4, 4, 5], [], "duplicate key"),
+    ([-9], [-3, 0], [], "nothing new"),
+    ([-9], [-3, 0, 2], [2], "loaded"),
 ]
 
 

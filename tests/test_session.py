@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from linegate.session import checkpoint_root, fresh_dir, spread_rows
+from linegate.session import checkpoint_root, fresh_dir
 
 
 def test_checkpoint_root_comes_from_the_session(spark):
@@ -10,12 +10,3 @@ def test_checkpoint_root_comes_from_the_session(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = fresh_dir(spark, "x"), fresh_dir(spark, "x")
     assert a != b and a.startswith(root + "/x-") and b.startswith(root + "/x-")
-
-
-def test_spread_rows_only_when_input_is_narrow(spark):
-    narrow = spark.range(100).coalesce(1)
-    target = spark.sparkContext.defaultParallelism
-    assert spread_rows(narrow).rdd.getNumPartitions() == target
-    wide = spark.range(0, 100, 1, target * 2)
-    assert spread_rows(wide).rdd.getNumPartitions() == target * 2
-    assert sorted(r.id for r in spread_rows(narrow).collect()) == list(range(100))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from linegate.operators.sketches import approx_top_keys
 from linegate.jobs import sketches as J
 from linegate.operators import sketches
 from tests.oracle import duck
@@ -47,3 +48,9 @@ def test_heavy_hitters_with_a_hot_key_and_small_capacity(spark):
     n = len(rows)
     assert 3000 - n / (capacity + 1) <= est[1] <= 3000
     assert all(v <= 1 for k, v in est.items() if k != 1)
+
+
+def test_large_keys_stay_exact_next_to_nulls(spark):
+    keys = [2**60 + 1, 2**60 + 1, 2**60 + 3, 2**60 + 3, 2**60 + 3, None]
+    df = spark.createDataFrame([(k,) for k in keys], "k long").coalesce(1)
+    assert [(r.k, r.est_cnt) for r in approx_top_keys(df, "k").collect()] == [(2**60 + 3, 3.0), (2**60 + 1, 2.0)]
