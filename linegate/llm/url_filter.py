@@ -139,7 +139,9 @@ def calibrate_threshold(scored: DataFrame) -> float:
     if not bins["accepted"].sum() or not bins["rejected"].sum():
         return 0.0
     below = bins["rejected"].cumsum() / bins["rejected"].sum() - bins["accepted"].cumsum() / bins["accepted"].sum()
-    return float((bins["bin"].iloc[int(below.to_numpy().argmax())] + 1) / BINS_PER_NAT)
+    best = int(below.to_numpy().argmax())
+    around = bins["bin"].iloc[best : best + 2].to_numpy()  # the best bound lies between these bins
+    return float((around[0] + 1 + around[-1]) / 2 / BINS_PER_NAT)
 
 
 def filter_urls(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
