@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linegate.functions.dates import parse_mdy_date
 from linegate.functions.numbers import to_target_decimal
 from linegate.jobs.sql_snippets import parse_date_sql, to_decimal_sql
+from linegate.operators.audit import collect_mark
 from linegate.operators.keys import within_keys_of
 from linegate.sources.tables import staged_lines, target
 
@@ -57,7 +58,8 @@ def order_totals_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     Staged lines are reduced to their latest version per row_id before the join with the
     target's keys and values (read only within the staged key range), and the target is
     aggregated per order before the final join."""
-    s = staged_lines(spark, tables_dir).where(F.col("row_id").isNotNull())
+    t = target(spark, tables_dir).select("row_id", "order_id", "sales", "profit")
+    s = staged_lines(spark, tables_dir).where(F.col("row_id") <= F.lit(collect_mark(t)))
     latest = s.groupBy("row_id").agg(
         F.max(
             F.struct(
@@ -66,7 +68,6 @@ def order_totals_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         ).alias("v")
     )
-    t = target(spark, tables_dir).select("row_id", "order_id", "sales", "profit")
     joined = within_keys_of(t, s).join(latest, on="row_id", how="inner")
     d_sales = F.coalesce(F.col("v.sales"), F.lit(0)) - F.coalesce(F.col("sales"), F.lit(0))
     d_profit = F.coalesce(F.col("v.profit"), F.lit(0)) - F.coalesce(F.col("profit"), F.lit(0))

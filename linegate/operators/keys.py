@@ -107,12 +107,18 @@ def repeated_new_keys(df: DataFrame, mark: int, group: list[str], key: str = "ro
     return counts.where(F.col("cnt") > 1)
 
 
+def row_digest(columns: list[str]) -> Column:
+    """A 64-bit digest of a row's values that also tells which of them are null."""
+    values = [F.col(f"`{c}`") for c in columns]
+    return F.xxhash64(*values, *(v.isNull() for v in values))
+
+
 def key_violation_summary(
     df: DataFrame, key: str, group: str, value_columns: list[str], groups_alias: str = "n_batches"
 ) -> DataFrame:
     """Key values that are null or repeated: count, distinct groups, and whether all
-    their rows agree on ``value_columns`` (null equals null)."""
-    values = F.struct(*[F.col(f"`{c}`") for c in value_columns])
+    their rows agree on ``value_columns`` (null equals null), told by a digest of them."""
+    values = row_digest(value_columns)
     agg = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("cnt"),
         F.count_distinct(group).alias(groups_alias),
@@ -123,17 +129,19 @@ def key_violation_summary(
     return out.withColumn("same_values", F.col("_lo").eqNullSafe(F.col("_hi"))).drop("_lo", "_hi")
 
 
-def exact_copies(df: DataFrame, value_columns: list[str], group: str, arrival: str) -> DataFrame:
-    """Groups of rows equal on all ``value_columns`` with more than one row: copies,
-    distinct groups, and the group id of the earliest copy (ties to the smaller id)."""
+def exact_copies(df: DataFrame, key: str, value_columns: list[str], group: str, arrival: str) -> DataFrame:
+    """Groups of rows equal on all ``value_columns`` with more than one row: their key,
+    copies, distinct groups, and the group id of the earliest copy (ties to the smaller id).
+
+    Rows are grouped by their key and a digest, so only narrow rows are shuffled."""
     first = F.min(F.struct(F.col(arrival), F.col(group)))
-    agg = df.groupBy(*[F.col(f"`{c}`") for c in value_columns]).agg(
+    agg = df.groupBy(key, row_digest(value_columns).alias("_digest")).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(group).alias("n_batches"),
         first.alias("_first"),
     )
     return agg.where(F.col("copies") > 1).select(
-        *value_columns, "copies", "n_batches", F.col(f"_first.{group}").alias(f"first_{group}")
+        key, "copies", "n_batches", F.col(f"_first.{group}").alias(f"first_{group}")
     )
 
 
