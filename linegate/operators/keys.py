@@ -6,9 +6,10 @@ so only keys cross the shuffle; the mark is one scalar pushed into scans as a li
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linegate.operators.arrivals import over_earlier
 from linegate.schema import TARGET_COLUMNS
 
 
@@ -152,8 +153,8 @@ def batch_key_ranges(
     seen before it (target and earlier batches), rows at or below that prior maximum, and
     rows without a usable key.
 
-    Batches are summarised first (partial aggregation), so the running maximum is a
-    window over one row per batch; the per-row comparison with the prior maximum is a
+    Batches are summarised first (partial aggregation), so the running maximum is taken
+    over one row per batch; the per-row comparison with the prior maximum is a
     join of the lines with that small per-batch table."""
     k = F.col(key)
     positive = F.when(k > 0, k)
@@ -163,10 +164,8 @@ def batch_key_ranges(
         F.max(positive).alias(f"max_{key}"),
         F.count_if(k.isNull() | (k <= 0)).cast("long").alias("nonpositive_or_null"),
     )
-    order = Window.orderBy(F.col(arrival), F.col(batch)).rowsBetween(Window.unboundedPreceding, -1)
-    with_prior = summary.withColumn(
-        "prior_max",
-        F.greatest(F.coalesce(F.max(f"max_{key}").over(order), F.lit(0)), F.lit(max(target_max, 0))).cast("long"),
+    with_prior = over_earlier(summary, F.max, F.greatest, f"max_{key}", arrival, batch).withColumn(
+        "prior_max", F.greatest(F.coalesce("earlier", F.lit(0)), F.lit(max(target_max, 0))).cast("long")
     )
     priors = with_prior.select(batch, "prior_max")
     below = (
