@@ -1,8 +1,9 @@
 """Audits of a loaded table: counts, key checks, repeated keys, profiles and gaps.
 
 Every function takes a DataFrame and column names and returns a lazy DataFrame, so the
-caller decides when to run it.  Aggregates use Spark's partial (map-side) aggregation,
-so only one row per key and partition crosses the shuffle.
+caller decides when to run it; only the search for gaps runs a first pass at once.
+Aggregates use Spark's partial (map-side) aggregation, so only one row per key and
+partition crosses the shuffle.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linegate.session import checkpoint_root
+
 
 def row_and_distinct_count(
     df: DataFrame, key: str, distinct_alias: str, total_alias: str = "total_rows"
@@ -164,7 +167,9 @@ def successor(df: DataFrame, col: str) -> DataFrame:
     vals = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull()).distinct()
     vals = vals.withColumn("b", F.shiftright("v", _SHIFT))
     within = vals.withColumn("v_next", F.lead("v").over(Window.partitionBy("b").orderBy("v")))
-    bucket_min = vals.groupBy("b").agg(F.min("v").alias("bmin"))
+    # One row per 2**SHIFT values, used several times below.
+    checkpoint_root(df.sparkSession)
+    bucket_min = vals.groupBy("b").agg(F.min("v").alias("bmin")).checkpoint()
     next_bucket = _successor_of_buckets(bucket_min.select("b"), 0)
     next_min = next_bucket.join(
         bucket_min.select(F.col("b").alias("b_next"), F.col("bmin").alias("next_min")), on="b_next", how="left"

@@ -104,6 +104,17 @@ def test_restart_after_append_before_commit(spark, small_dir):
     assert log.entries().count() == log.entries().select("unit").distinct().count()
 
 
+def test_decisions_written_in_chunks_change_nothing(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(rp, "CHUNK_UNITS", 1)
+    _, want_log = _simulate(small_dir)
+    got = loads.replay_staged_batches(
+        spark, staged_lines(spark, small_dir), _seed(spark, small_dir), tempfile.mkdtemp(prefix="state-")
+    )
+    assert [(r.batch_id, r.status, r.mark_before, r.total_rows_after) for r in got.collect()] == [
+        (*r[:3], r[6]) for r in want_log
+    ]
+
+
 def test_restart_before_append_replans(spark, small_dir):
     want_rows, _ = _simulate(small_dir)
     t = _seed(spark, small_dir)
