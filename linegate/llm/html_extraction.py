@@ -2,8 +2,8 @@
 
 Every text node has a root-to-leaf tag path. Article paths carry long, punctuated text;
 menus and teasers carry many short pieces. Text length and punctuation are averaged per
-path, smoothed along the page and multiplied; nodes above a threshold are content, and the
-part of the page that holds nearly all content is returned in full.
+path, smoothed along the page and multiplied; nodes above a threshold are content. All content
+is returned, with the short pieces between and the rest of the part that holds nearly all of it.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ INLINE_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = ("script", "style", "noscript", "template", "iframe", "textarea", "title")
+ARTICLES = frozenset(("article", "main"))
 CONTAINERS = frozenset("html body div section article main table tbody tr td center".split())
 # Start tags that end an open paragraph or an open sibling of the same kind.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
@@ -48,6 +49,7 @@ _PIECE = re.compile(
     re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_WORD_START = re.compile(r"(?<![&#\w])\w")  # not within a character reference
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，？！]")
 
 
@@ -64,13 +66,20 @@ class _Element:
 def _is_left_out(tag: str, attributes: str) -> bool:
     if tag in LEFT_OUT_TAGS:
         return True
-    if tag in ("html", "body", "article", "main"):
+    if tag in ("html", "body") or tag in ARTICLES:
         return False
     words = " ".join(value for found in _NAMES.findall(attributes) for value in found)
     return not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", words.lower()))
 
 
-def text_blocks(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
+@dataclass
+class _Block:
+    element: _Element
+    text: str
+    only_links: bool
+
+
+def text_blocks(page: str) -> tuple[_Element, list[_Block]]:
     """The page's root and its blocks of text in page order, each with the element it is in.
 
     Left-out elements yield no block. Inline tags don't end a block; ``br`` is white space.
@@ -78,21 +87,30 @@ def text_blocks(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
     are still open end with the page.
     """
     root = current = _Element("", "", None, False)
-    blocks: list[tuple[_Element, str]] = []
+    blocks: list[_Block] = []
     pieces: list[str] = []
-    at = 0
+    at, in_link, only_links = 0, False, True
+
+    def add(piece: str) -> None:
+        nonlocal only_links
+        if not current.left_out:
+            pieces.append(piece)
+            only_links = only_links and (in_link or not _WORD_START.search(piece))
 
     def end_block() -> None:
+        nonlocal in_link, only_links
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text and not current.left_out:
-            blocks.append((current, text))
+            blocks.append(_Block(current, text, only_links))
+        in_link, only_links = False, True
 
     while m := _PIECE.search(page, at):
-        if not current.left_out:
-            pieces.append(page[at : m.start()])
+        add(page[at : m.start()])
         at = m.end()
         tag = (m["tag"] or "").lower()
+        if tag == "a":
+            in_link = not m["end"]
         if tag == "br":
             pieces.append(" ")
         if not tag or tag in INLINE_TAGS and not (tag not in VOID_TAGS and _is_left_out(tag, m["rest"])):
@@ -115,21 +133,20 @@ def text_blocks(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
         element = _Element(tag, f"{current.path}/{tag}", current, current.left_out or _is_left_out(tag, m["rest"]))
         current.children.append(element)
         current = element
-    if not current.left_out:
-        pieces.append(page[at:])
+    add(page[at:])
     end_block()
     return root, blocks
 
 
-def _content_scores(blocks: list[tuple[_Element, str]]) -> list[float]:
+def _content_scores(blocks: list[_Block]) -> list[float]:
     """The fused text and punctuation ratio of each block's tag path, 0 below the threshold."""
     totals: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for element, text in blocks:
-        path = totals[element.path]
+    for block in blocks:
+        path = totals[block.element.path]
         path[0] += 1
-        path[1] += len(text)
-        path[2] += len(_PUNCTUATION.findall(text))
-    ratios = [(length / n, marks / n) for n, length, marks in (totals[e.path] for e, _ in blocks)]
+        path[1] += len(block.text)
+        path[2] += len(_PUNCTUATION.findall(block.text))
+    ratios = [(length / n, marks / n) for n, length, marks in (totals[b.element.path] for b in blocks)]
     fused = []
     for i in range(len(ratios)):
         near = ratios[max(0, i - SMOOTHED_OVER) : i + SMOOTHED_OVER + 1]
@@ -138,29 +155,40 @@ def _content_scores(blocks: list[tuple[_Element, str]]) -> list[float]:
 
 
 def main_text(page: str | None) -> str:
-    """The main text of one page, blocks joined by line feeds; empty if there is none."""
+    """The main text of one page, blocks joined by line feeds; empty if there is none.
+
+    The part that holds nearly all content is kept in full. Outside it, all other content and
+    what stands between is kept, except blocks of links alone, which are menus. If the part
+    is an ``article`` or ``main``, only others of these count outside it.
+    """
     root, blocks = text_blocks(page or "")
     if not blocks:
         return ""
-    for (element, _), score in zip(blocks, _content_scores(blocks), strict=True):
-        holder: _Element | None = element
+    scores = _content_scores(blocks)
+    for block, score in zip(blocks, scores, strict=True):
+        holder: _Element | None = block.element
         while holder:
             holder.score += score
             holder = holder.parent
     part = root
-    while part.tag not in ("article", "main"):
+    while part.tag not in ARTICLES:
         inner = max((c for c in part.children if c.tag in CONTAINERS), key=lambda c: c.score, default=None)
         if inner is None or inner.score < HELD_SHARE * root.score:
             break
         part = inner
-    kept = []
-    for element, text in blocks:
-        holder = element
+    within = []
+    for block in blocks:
+        holder = block.element
         while holder and holder is not part:
             holder = holder.parent
-        if holder:
-            kept.append(text)
-    return "\n".join(kept)
+        within.append(holder is not None)
+    eligible = [
+        inside or not block.only_links and (part.tag not in ARTICLES or not ARTICLES.isdisjoint(block.element.path.split("/")))
+        for block, inside in zip(blocks, within, strict=True)
+    ]
+    content = [i for i, score in enumerate(scores) if score and eligible[i]]
+    between = range(content[0], content[-1] + 1) if content else range(0)
+    return "\n".join(b.text for i, b in enumerate(blocks) if within[i] or eligible[i] and i in between)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
