@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -22,12 +23,17 @@ LEFT_OUT_TAGS = frozenset(
     "head title script style noscript template iframe object svg math canvas nav header footer aside "
     "form button select textarea menu dialog".split()
 )
-# Words in a class, an id or a role that mark menus, notices, adverts and reader comments.
+# Classes, ids and roles that mark menus, notices, adverts and reader comments. They count as
+# whole names: "has-sidebar" or "no-comments" says something about the page, not the element.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion "
     "nav navbar navigation menu breadcrumb breadcrumbs header masthead footer contentinfo sidebar "
     "complementary widget related share sharing social comment comments disqus reply replies "
-    "notice notices cookie cookies consent popup modal newsletter subscribe search".split()
+    "notice notices cookie cookies consent popup modal newsletter subscribe search "
+    "ad-banner ad-container ad-slot ad-wrapper breadcrumb-nav comment-list comments-area comments-section "
+    "cookie-banner cookie-consent cookie-notice main-menu main-nav main-navigation nav-menu newsletter-signup "
+    "page-footer page-header post-comments related-articles related-posts search-form share-buttons sidebar-left "
+    "sidebar-right site-footer site-header site-nav site-navigation social-links social-share".split()
 )
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
@@ -59,17 +65,24 @@ class _Element:
     path: str
     parent: _Element | None
     left_out: bool
+    marked: _Element | None = None  # the nearest element, from this one upwards, with a left-out name
+    articles: int = 0  # counted in the root and in marked elements
     score: float = 0.0
     children: list[_Element] = field(default_factory=list)
 
 
-def _is_left_out(tag: str, attributes: str) -> bool:
-    if tag in LEFT_OUT_TAGS:
-        return True
+def _has_left_out_name(tag: str, attributes: str) -> bool:
     if tag in ("html", "body") or tag in ARTICLES:
         return False
-    words = " ".join(value for found in _NAMES.findall(attributes) for value in found)
-    return not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", words.lower()))
+    names = " ".join(value for found in _NAMES.findall(attributes) for value in found)
+    return not LEFT_OUT_NAMES.isdisjoint(names.lower().replace("_", "-").split())
+
+
+def _marked_from(element: _Element | None) -> Iterator[_Element]:
+    """The elements with a left-out name from this one upwards."""
+    while element and element.marked:
+        yield element.marked
+        element = element.marked.parent
 
 
 @dataclass
@@ -82,7 +95,7 @@ class _Block:
 def text_blocks(page: str) -> tuple[_Element, list[_Block]]:
     """The page's root and its blocks of text in page order, each with the element it is in.
 
-    Left-out elements yield no block. Inline tags don't end a block; ``br`` is white space.
+    Elements with a left-out tag yield no block. Inline tags don't end a block; ``br`` is white space.
     Broken markup is read leniently: end tags without a start are ignored, and elements that
     are still open end with the page.
     """
@@ -113,7 +126,7 @@ def text_blocks(page: str) -> tuple[_Element, list[_Block]]:
             in_link = not m["end"]
         if tag == "br":
             pieces.append(" ")
-        if not tag or tag in INLINE_TAGS and not (tag not in VOID_TAGS and _is_left_out(tag, m["rest"])):
+        if not tag or tag in INLINE_TAGS and not (tag not in VOID_TAGS and _has_left_out_name(tag, m["rest"])):
             continue
         end_block()
         if m["end"]:
@@ -130,7 +143,12 @@ def text_blocks(page: str) -> tuple[_Element, list[_Block]]:
         if tag in RAW_TAGS:
             close = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(page, at)
             at = close.start() if close else len(page)
-        element = _Element(tag, f"{current.path}/{tag}", current, current.left_out or _is_left_out(tag, m["rest"]))
+        element = _Element(tag, f"{current.path}/{tag}", current, current.left_out or tag in LEFT_OUT_TAGS, current.marked)
+        if _has_left_out_name(tag, m["rest"]):
+            element.marked = element
+        if tag in ARTICLES and not element.left_out:
+            for holder in (root, *_marked_from(current)):
+                holder.articles += 1
         current.children.append(element)
         current = element
     add(page[at:])
@@ -154,6 +172,24 @@ def _content_scores(blocks: list[_Block]) -> list[float]:
     return [x if x >= CONTENT_SHARE * max(fused) else 0.0 for x in fused]
 
 
+def _without_marked_parts(root: _Element, blocks: list[_Block]) -> list[_Block]:
+    """The blocks outside elements with a left-out name.
+
+    An element that holds most of the scored text is the page's wrapper, whatever its name,
+    unless an article stands outside it.
+    """
+    wrappers: set[int] = set()
+    if any(m.articles == root.articles for b in blocks for m in _marked_from(b.element)):
+        scores = _content_scores(blocks)
+        held: dict[int, float] = defaultdict(float)
+        for block, score in zip(blocks, scores, strict=True):
+            for marked in _marked_from(block.element):
+                if marked.articles == root.articles:
+                    held[id(marked)] += score
+        wrappers = {key for key, score in held.items() if score > sum(scores) / 2}
+    return [b for b in blocks if all(id(m) in wrappers for m in _marked_from(b.element))]
+
+
 def main_text(page: str | None) -> str:
     """The main text of one page, blocks joined by line feeds; empty if there is none.
 
@@ -162,6 +198,7 @@ def main_text(page: str | None) -> str:
     is an ``article`` or ``main``, only others of these count outside it.
     """
     root, blocks = text_blocks(page or "")
+    blocks = _without_marked_parts(root, blocks)
     if not blocks:
         return ""
     scores = _content_scores(blocks)
