@@ -4,11 +4,16 @@ A rule such as ``example.org/en/`` covers a host with its subdomains and the pat
 with the rule's. URLs that a rule covers also teach two Markov models over characters, one
 for accepted and one for rejected URLs. A URL without a rule is judged by the difference of
 its log-likelihoods under the two, per character.
+
+The counts of both models are exact and stay in Spark. URLs are scored in blocks of bounded
+size, and each block is joined with the values of its own n-grams, so that a common n-gram
+costs one row a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linegate.llm.ngrams import mix
+from linegate.session import checkpoint_root
 
-LONGEST_NGRAM = 6  # the models look back at most five characters
-TABLE_BITS = 18
+LONGEST_NGRAM = 6  # bytes, so an n-gram fits a long; the models look back at most five
+BLOCK_URLS = 1_000  # mean number of URLs that are scored together
 PRIOR_COUNT = 2.0  # weight of the next shorter context, in characters
 BINS_PER_NAT = 50  # resolution of the calibrated threshold
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -46,83 +51,83 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
     return covered
 
 
-def _ngram_slots(text: str) -> np.ndarray:
-    """Table slots of the n-grams that end at each character: one row per n, shortest first.
+def _ngrams(url: str | None) -> np.ndarray:
+    """The longest n-gram that ends at each byte and at the URL's end, as one number each.
 
-    The text is padded in front, so every character has a full context.
+    The URL is padded in front, so every byte has a full context.
     """
-    codes = np.frombuffer(b"\n" * LONGEST_NGRAM + text.encode() + b"\n", np.uint8).astype(np.uint64)
-    count = len(codes) - LONGEST_NGRAM
-    slots, hashes = np.empty((LONGEST_NGRAM + 1, count), np.int64), np.zeros(count, np.uint64)
-    for n in range(LONGEST_NGRAM + 1):
-        slots[n] = mix(hashes + np.uint64(n)) >> np.uint64(64 - TABLE_BITS)
-        if n < LONGEST_NGRAM:
-            back = LONGEST_NGRAM - n
-            hashes = hashes * np.uint64(257) + codes[back : back + count] + np.uint64(1)
-    return slots
-
-
-def _context_slots(text: str) -> np.ndarray:
-    """Slots of the contexts before each character: one row per length, from none upwards."""
-    codes = np.frombuffer(b"\n" * LONGEST_NGRAM + text.encode(), np.uint8).astype(np.uint64)
+    codes = np.frombuffer(b"\n" * (LONGEST_NGRAM - 1) + (url or "").encode() + b"\n", np.uint8).astype(np.int64)
     count = len(codes) - LONGEST_NGRAM + 1
-    slots, hashes = np.empty((LONGEST_NGRAM, count), np.int64), np.zeros(count, np.uint64)
-    for n in range(LONGEST_NGRAM):
-        slots[n] = mix(hashes + np.uint64(n + 1000)) >> np.uint64(64 - TABLE_BITS)
-        back = LONGEST_NGRAM - 1 - n
-        hashes = hashes * np.uint64(257) + codes[back : back + count] + np.uint64(1)
-    return slots
+    return reduce(lambda grams, k: grams << 8 | codes[k : k + count], range(LONGEST_NGRAM), np.zeros(count, np.int64))
 
 
-def log_likelihoods(text: str, counts: np.ndarray) -> np.ndarray:
-    """Mean log-likelihood per character under the rejecting and the accepting model.
+def ngram_log_ratios(counts: DataFrame) -> DataFrame:
+    """How much likelier the last byte of each n-gram is under the accepting model.
 
-    ``counts`` has one row per model. Each order is smoothed by the next shorter one, and the
-    shortest by an even chance of all bytes.
+    ``counts`` has one row per ``gram`` of the greatest length, with its number in
+    ``rejected`` and in ``accepted`` URLs. Each order is smoothed by the next shorter one, and
+    the shortest by an even chance of all bytes. Returns ``gram`` and ``log_ratio``.
     """
-    grams, contexts = counts[:, _ngram_slots(text)[1:]], counts[:, _context_slots(text)]
-    chance = np.full(grams.shape[::2], 1 / 256)
-    for n in range(LONGEST_NGRAM):
-        chance = (grams[:, n] + PRIOR_COUNT * chance) / (np.maximum(contexts[:, n], grams[:, n]) + PRIOR_COUNT)
-    return np.log(chance).mean(axis=1)
-
-
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 1 << TABLE_BITS), np.int64)
-    for batch in batches:
-        for url, accepted in zip(batch.column("url").to_pylist(), batch.column("accepted").to_pylist(), strict=True):
-            for slots in (_ngram_slots(url)[1:], _context_slots(url)):
-                np.add.at(counts[int(accepted)], slots.ravel(), 1)
-    used = np.flatnonzero(counts.any(axis=0))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])], names=["slot", "rejected", "accepted"]
-    )
-
-
-def fit_url_models(urls: DataFrame) -> np.ndarray:
-    """Count the n-grams of all labelled URLs: ``url`` and a boolean ``accepted``.
-
-    The result is a table of fixed size with one row per model, whatever the input's size.
+    models = ("rejected", "accepted")
+    orders = [counts]
+    for n in range(LONGEST_NGRAM - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND(F.lit(256**n - 1)).alias("gram")
+        orders.insert(0, orders[0].groupBy(shorter).agg(*(F.sum(m).alias(m) for m in models)))
+    chances = None
+    for n, grams in enumerate(orders, 1):
+        grams = grams.withColumn("context", F.shiftright("gram", 8))
+        contexts = grams.groupBy("context").agg(*(F.sum(m).alias(f"{m}_contexts") for m in models))
+        grams = grams.join(contexts, "context")
+        if chances is None:
+            grams = grams.withColumns({f"{m}_shorter": F.lit(1 / 256) for m in models})
+        else:
+            shorter = chances.select(F.col("gram").alias("shorter"), *(F.col(m).alias(f"{m}_shorter") for m in models))
+            grams = grams.withColumn("shorter", F.col("gram").bitwiseAND(F.lit(256 ** (n - 1) - 1))).join(shorter, "shorter")
+        chances = grams.select(
+            "gram",
+            *(
+                ((F.col(m) + PRIOR_COUNT * F.col(f"{m}_shorter")) / (F.col(f"{m}_contexts") + PRIOR_COUNT)).alias(m)
+                for m in models
+            ),
+        )
+    return chances.select("gram", (F.log("accepted") - F.log("rejected")).alias("log_ratio"))
+
+
+def _score_block(urls: pa.Table, values: pa.Table) -> pa.Table:
+    grams, ratios = values["gram"].to_numpy(), values["log_ratio"].to_numpy()
+    order = np.argsort(grams)
+    grams, ratios = grams[order], ratios[order]
+    scores = [float(ratios[np.searchsorted(grams, _ngrams(url))].mean()) for url in urls["url"].to_pylist()]
+    return urls.select(["page_id", "url"]).append_column("log_ratio", pa.array(scores, pa.float64()))
+
+
+def score_urls(urls: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and ``log_ratio`` of every row, from models that these rows teach.
+
+    ``urls`` has ``page_id``, ``url`` and a boolean ``accepted``, which is null for URLs that
+    don't teach. ``log_ratio`` says how much likelier a URL is under the accepting model, per
+    character (natural log). A null URL counts as an empty one.
     """
-    rows = (
-        urls.where("url is not null and accepted is not null").select("url", "accepted")
-        .mapInArrow(_count_ngrams, "slot long, rejected long, accepted long")
-        .groupBy("slot").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted")).toPandas()
-    )
-    counts = np.zeros((2, 1 << TABLE_BITS))
-    counts[0, rows["slot"]], counts[1, rows["slot"]] = rows["rejected"], rows["accepted"]
-    return counts
-
 
-def url_log_ratio(url: Column, counts: np.ndarray, frame: DataFrame) -> Column:
-    """How much likelier a URL is under the accepting model, per character (natural log)."""
-    shared = frame.sparkSession.sparkContext.broadcast(counts)
-
-    @F.pandas_udf("double")
-    def ratio(urls: pd.Series) -> pd.Series:
-        return urls.map(lambda u: float(np.diff(log_likelihoods(u or "", shared.value))[0]))
-
-    return ratio(url)
+    @F.pandas_udf("array<long>")
+    def ngrams_of(urls: pd.Series) -> pd.Series:
+        return urls.map(_ngrams, na_action=None)
+
+    checkpoint_root(urls.sparkSession)
+    blocks = urls.count() // BLOCK_URLS + 1
+    urls = urls.withColumn("block", F.pmod(F.xxhash64("page_id", "url"), F.lit(blocks)))
+    held = (
+        urls.select("block", "accepted", F.explode(ngrams_of("url")).alias("gram")).groupBy("block", "gram")
+        .agg(F.count_if(~F.col("accepted")).alias("rejected"), F.count_if("accepted").alias("accepted"))
+        .checkpoint()
+    )
+    counts = held.groupBy("gram").agg(F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted"))
+    values = held.select("block", "gram").join(ngram_log_ratios(counts.checkpoint()), "gram")
+    id_type = urls.schema["page_id"].dataType.simpleString()
+    return (
+        urls.select("block", "page_id", "url").groupBy("block").cogroup(values.groupBy("block"))
+        .applyInArrow(_score_block, f"page_id {id_type}, url string, log_ratio double")
+    )
 
 
 def calibrate_threshold(scored: DataFrame) -> float:
@@ -153,20 +158,20 @@ def filter_urls(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     threshold and doesn't teach the models. A null URL has no host, path or rule.
     """
     verdict = F.create_map(*(F.lit(x) for item in rules.items() for x in item))
-    urls = (
-        pages.select("page_id", "url")
-        .withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-        .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    )
-    covered = urls.where("rule is not null").select("url", (verdict[F.col("rule")] == "allow").alias("accepted"))
+    host, path = url_host(F.col("url")), url_path(F.col("url"))
+    accepted = verdict[matching_rule(host, path, rules)] == "allow"
     calibrates = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    counts = fit_url_models(covered.where(~calibrates))
-    held_out = covered.where(calibrates)
+    urls = pages.select("page_id", "url", F.when(~calibrates, accepted).alias("accepted"))
+    scored = score_urls(urls).checkpoint()
     threshold = calibrate_threshold(
-        held_out.select("accepted", url_log_ratio(F.col("url"), counts, urls).alias("log_ratio"))
+        scored.where(calibrates).select("log_ratio", accepted.alias("accepted")).where("accepted is not null")
     )
-    return urls.withColumn("log_ratio", url_log_ratio(F.col("url"), counts, urls)).select(
-        "page_id", "host", "path", "rule", "log_ratio",
-        F.when(F.col("rule").isNotNull(), verdict[F.col("rule")])
-        .otherwise(F.when(F.col("log_ratio") >= threshold, "allow").otherwise("block")).alias("verdict"),
+    return (
+        scored.withColumns({"host": host, "path": path})
+        .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+        .select(
+            "page_id", "host", "path", "rule", "log_ratio",
+            F.when(F.col("rule").isNotNull(), verdict[F.col("rule")])
+            .otherwise(F.when(F.col("log_ratio") >= threshold, "allow").otherwise("block")).alias("verdict"),
+        )
     )
