@@ -87,12 +87,20 @@ def sales_etl(
     before landing, so a rerun repeats no parsing.  Landed text and processed CSV are
     written one folder per file.  The load reads this run's processed CSV back, so each
     file is parsed once and the loaded values are exactly what was written.  A second
-    delivery of the same bytes adds nothing: its keys are at or below the mark by then."""
+    delivery of the same bytes adds nothing: its keys are at or below the mark by then.
+
+    Every rejected file is added with its reasons to the Parquet table ``rejected`` in
+    ``state_dir``; a run that follows an interrupted one may add a file again."""
     done = replay.LoadLog(spark, state_dir).done_units().withColumnRenamed("unit", "file_id")
     todo = files.join(done, on="file_id", how="left_anti")
     result = tr.transform_export_files(todo, processed_dir=processed_dir, landing_dir=landing_dir)
-    for r in tr.rejection_reasons(result.report).orderBy("file_id").limit(quality.MOST_LISTED).collect():
-        log.warning("export file %s rejected: %s", r["file_id"], "; ".join(r["reasons"]))
+    rejected = tr.rejection_reasons(result.report)
+    if first := rejected.orderBy("file_id").limit(quality.MOST_LISTED).collect():
+        table = f"{state_dir.rstrip('/')}/rejected"
+        rejected.write.mode("append").parquet(table)
+        log.warning("%d export files rejected; the reasons for all are in %s", rejected.count(), table)
+        for r in first:
+            log.warning("export file %s rejected: %s", r["file_id"], "; ".join(r["reasons"]))
     units = todo.select("file_id", "received_at").join(
         result.report.select("file_id", F.col("accepted").alias("passed"), F.col("records").alias("source_rows")),
         on="file_id",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linegate.functions.dates import parse_mdy_date
+from linegate.session import fresh_dir
 
 FAILURE_HEADER = "DATA QUALITY FAILED:"
 
@@ -128,12 +129,18 @@ class DataQualityError(ValueError):
 def raise_on_failures(report: DataFrame, group_by: list[str]) -> None:
     """Raise one error listing, per failing group, its failed messages in rule order.
 
-    The error lists the first ``MOST_LISTED`` failed rules and counts the rest; the report
-    itself holds them all."""
+    Of more than ``MOST_LISTED`` failed rules the error lists the first and names a new table
+    that holds them all, with the columns ``group_by``, ``rule_no`` and ``message``."""
     failures = report.where("failed").select(*group_by, "rule_no", "message")
-    failed = failures.orderBy(*group_by, "rule_no").limit(MOST_LISTED).collect()
+    failed = failures.orderBy(*group_by, "rule_no").limit(MOST_LISTED + 1).collect()
     if not failed:
         return
+    more = ""
+    if len(failed) > MOST_LISTED:
+        spark, table = report.sparkSession, fresh_dir(report.sparkSession, "failed-rules")
+        failures.write.parquet(table)
+        more = f"these are the first {MOST_LISTED} of {spark.read.parquet(table).count()} failed rules; all are in {table}"
+        failed = failed[:MOST_LISTED]
     by_group: dict[tuple, list[tuple[int, str]]] = {}
     for r in failed:
         by_group.setdefault(tuple(r[g] for g in group_by), []).append((r["rule_no"], r["message"]))
@@ -142,8 +149,8 @@ def raise_on_failures(report: DataFrame, group_by: list[str]) -> None:
         msgs = [m for _, m in sorted(by_group[key])]
         label = ", ".join(f"{g}={v}" for g, v in zip(group_by, key))
         parts.append(f"[{label}]\n" + failure_text(msgs) if label else failure_text(msgs))
-    if len(failed) == MOST_LISTED:
-        parts.append(f"and {failures.count() - MOST_LISTED} more failed rules")
+    if more:
+        parts.append(more)
     raise DataQualityError("\n".join(parts))
 
 

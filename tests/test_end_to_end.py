@@ -49,3 +49,15 @@ def test_sales_etl_matches_simulation_and_rerun_adds_nothing(spark, data_root, f
     assert loads.target_rows(t).count() == sum(want.values())
     landed = [p for p in os.listdir(args[1]) if p.startswith("file_id=")]
     assert len(landed) == export_files(spark, d).count()
+
+
+def test_every_rejected_file_is_reported_with_reasons(spark, data_root, monkeypatch):
+    monkeypatch.setattr(loads.quality, "MOST_LISTED", 1)
+    d, work = f"{data_root}/odd", tempfile.mkdtemp(prefix="etl-")
+    t = TargetTable(spark, f"{work}/target")
+    target(spark, d).write.parquet(t.path)
+    files = export_files(spark, d)
+    loads.sales_etl(spark, files, t, f"{work}/state", f"{work}/landing", f"{work}/processed")
+    want = {r.file_id for r in files.collect() if not R.file_verdict(bytes(r.content))["accepted"]}
+    got = {r.file_id: r.reasons for r in spark.read.parquet(f"{work}/state/rejected").collect()}
+    assert len(want) > 1 and set(got) == want and all(got.values())

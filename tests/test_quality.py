@@ -46,6 +46,17 @@ def test_failure_text_lists_failed_messages_per_batch_in_rule_order(spark):
     )
 
 
+def test_failed_rules_beyond_the_listed_ones_are_in_a_table(spark, monkeypatch):
+    monkeypatch.setattr(quality, "MOST_LISTED", 1)
+    report = quality.gate_report(_lines(spark), quality.staged_rules(), ["batch_id"])
+    with pytest.raises(quality.DataQualityError, match="first 1 of 3 failed rules") as e:
+        quality.raise_on_failures(report, ["batch_id"])
+    listed = spark.read.parquet(str(e.value).rsplit(" ", 1)[1]).collect()
+    assert sorted((r.batch_id, r.rule_no, r.message) for r in listed) == [
+        (batch, rule, quality.RULE_MESSAGES[rule - 1]) for batch, rule in ((2, 1), (2, 3), (3, 4))
+    ]
+
+
 def test_empty_input_passes(spark):
     empty = _lines(spark).where(F.lit(False))
     report = quality.quality_gate(empty, quality.staged_rules())
