@@ -254,6 +254,18 @@ def _classes(signed: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
-    """The documents that are the first of their class, with all their columns."""
-    first = join_similar(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each class of near duplicates, with all its columns.
+
+    It is the row with the smallest ``doc_id``; a null counts as the largest. Ids may be null
+    or repeated: rows are told apart by id and text, and of rows that have both in common one
+    is kept.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"))
+    first = (
+        join_similar(docs.select(key.alias("doc_id"), "text")).where("doc_id = class_id")
+        .groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("rows")).checkpoint()
+    )
+    keyed = docs.withColumn("_key", key)
+    single = keyed.join(first.where("rows = 1"), "_key", "left_semi")
+    repeated = keyed.join(first.where("rows > 1"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.unionByName(repeated).select(docs.columns)
