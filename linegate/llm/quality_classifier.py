@@ -22,7 +22,7 @@ from linegate.llm.ngrams import word_hashes
 BUCKET_BITS = 16
 NGRAM_BYTES = 4
 LONGEST_RUN = 8  # runs of this many equal words or more share one feature
-SAMPLE_ROWS = 3_000  # most labelled documents that the model is fitted on
+SAMPLE_ROWS = 6_000  # most labelled documents that the model is fitted on
 ACCEPT_SCORE = 0.7
 
 
@@ -133,9 +133,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     )
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        .select("text", "label").mapInArrow(_feature_rows, "label int, found array<int>").toPandas()
+        .select("text", "label").mapInArrow(_feature_rows, "label int, found array<int>").toArrow()
     )
-    found, known = list(rows["found"]), rows["label"].to_numpy(np.int64)
+    found = [row.values.to_numpy() for row in rows["found"]]
+    known = rows["label"].to_numpy().astype(np.int64)
     held_back = np.arange(len(found)) % 5 == 0
     fitted_on = [f for f, skip in zip(found, held_back, strict=True) if not skip]
     if len(set(known[~held_back])) < 2 or len(set(known[held_back])) < 2:
