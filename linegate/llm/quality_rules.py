@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from linegate.llm.ngrams import ngram_hashes, repeated, white_space, word_hashes
 
 BUCKET_BITS = 16
-TRUSTED_ROWS = 20_000  # most trusted documents that the target multinomial is counted on
 PRIOR_NGRAMS = 20.0  # expected n-grams a bucket needs before its ratio carries half its weight
 MIN_LOG_RATIO = -0.08  # kept documents have at least this mean log ratio
 MIN_WORDS = 50
@@ -83,16 +82,12 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio of the target and corpus multinomials for each hash bucket.
 
     ``docs`` has ``doc_id`` and ``text``; ``trusted`` has the ``doc_id`` of trusted
-    documents, of which at most ``TRUSTED_ROWS`` are used, chosen by a hash of the id. The
-    corpus multinomial counts every document. Without trusted text all ratios are 0.
+    documents. The target multinomial counts all of these, the corpus multinomial every
+    document. Without trusted text all ratios are 0.
     """
-    chosen = (
-        trusted.select("doc_id").where("doc_id is not null").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
-        .withColumn("trusted", F.lit(True))
-    )
+    known = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
     rows = (
-        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+        docs.select("doc_id", "text").join(known, "doc_id", "left")
         .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
         .mapInArrow(_count_buckets, "bucket long, corpus long, target long")
         .groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))

@@ -55,6 +55,11 @@ def test_unlike_text_has_a_low_ratio(spark, texts):
     assert min(got[i] for i in range(60)) > max(got[i] for i in range(60, 120))
 
 
+def test_every_trusted_document_is_counted(spark):
+    docs = spark.range(20_100).selectExpr("id as doc_id", "concat('w', id % 50) as text")
+    assert not fit_log_ratios(docs, docs).any()  # both multinomials count the same texts
+
+
 def test_rules_without_rows_or_trusted_text(spark):
     docs = spark.createDataFrame([(1, "some text")], SCHEMA)
     none = docs.limit(0)
