@@ -11,11 +11,14 @@ from linegate.llm import (
     decontamination,
     domain_mixing,
     html_extraction,
+    importance_resampling,
+    license_scan,
     line_dedup,
     ngram_join,
     quality_classifier,
     quality_rules,
     secret_scan,
+    spelling_variants,
     url_filter,
 )
 from linegate.sources.tables import read_table
@@ -98,3 +101,19 @@ def mix_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     labelled = labelled_languages(docs, read_table(spark, tables_dir, "labels"))
     return domain_mixing.mix_to_weights(docs.select("doc_id", "text"), labelled, LANGUAGE_WEIGHTS).drop("text")
+
+
+def scan_document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def group_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every long word of the documents with the frequent word that it may be a misspelling of."""
+    return spelling_variants.group_variants(spelling_variants.count_words(read_table(spark, tables_dir, "documents")))
+
+
+def draw_benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, with a rank for the twentieth that is drawn for its likeness to the benchmark."""
+    docs = read_table(spark, tables_dir, "documents")
+    return importance_resampling.resample(docs, read_table(spark, tables_dir, "benchmark"))
