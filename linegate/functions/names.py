@@ -43,3 +43,9 @@ def matching_text(s: str | None) -> str | None:
 def matching_key(texts: pd.Series) -> pd.Series:
     """Column form of :func:`matching_text`.  Apply it to distinct values, not to every row."""
     return texts.map(matching_text)
+
+
+@pandas_udf(T.StringType())
+def outer_blanks_off(texts: pd.Series) -> pd.Series:
+    """Texts without surrounding white space of any kind.  Apply it to distinct values."""
+    return texts.str.strip()

@@ -26,8 +26,8 @@ def to_target_decimal(c: Column | str) -> Column:
     units = F.floor(fraction * 1e10)
     up = F.when((high * 1e10 - units - 0.5) + low * 1e10 >= 0, 1).otherwise(0)
     rounded = F.floor(size).cast("decimal(19,0)") + (units + up).cast("decimal(11,0)") * F.lit(Decimal("1e-10"))
-    rounded = rounded.try_cast(DECIMAL)
-    return F.when(size < 1e18, F.when(c < 0, -rounded).otherwise(rounded)).try_cast(DECIMAL)
+    # The sign is a factor, so that the long expression above is evaluated once.
+    return F.when(size < 1e18, rounded * F.signum(c).cast("decimal(1,0)")).try_cast(DECIMAL)
 
 
 def to_target_int(c: Column | str) -> Column:

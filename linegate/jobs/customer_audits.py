@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linegate.functions.names import canonical_name, matching_key
-from linegate.sources.tables import read_table, staged_lines, target
+from linegate.functions.names import canonical_name, matching_key, outer_blanks_off
+from linegate.operators.similar_names import pairs_within_edits
+from linegate.session import checkpoint_root
+from linegate.sources.tables import all_staged_lines, staged_lines, target
 
 
 def name_variants(lines: DataFrame, column: str = "customer_name") -> DataFrame:
@@ -62,6 +64,33 @@ def customer_segment_consistency(spark: SparkSession, tables_dir: str) -> DataFr
     """Customers that carry more than one segment or province across the target and all
     staged lines, those of the following year included."""
     columns = ["customer_name", "customer_segment", "province"]
-    tables = [target(spark, tables_dir), staged_lines(spark, tables_dir), read_table(spark, tables_dir, "order_lines_2014")]
-    first, second, third = (t.select(*columns) for t in tables)
-    return inconsistent_customers(first.union(second).union(third))
+    lines = target(spark, tables_dir).select(*columns).union(all_staged_lines(spark, tables_dir).select(*columns))
+    return inconsistent_customers(lines)
+
+
+def misspelt_names(lines: DataFrame, column: str = "customer_name") -> DataFrame:
+    """Pairs of names with one or two edits: name_a, name_b, edits, lines_a and lines_b.
+
+    Edits are counted on names without outer blanks, case or Unicode form, and need five
+    characters each. Names are shown in their largest spelling, the smaller one first. Lines
+    are counted per raw spelling first, so only distinct spellings are normalised."""
+    spellings = lines.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    names = (
+        spellings.withColumns({"key": matching_key(column), "shown": outer_blanks_off(column)}).where("key is not null")
+        .groupBy("key").agg(F.max("shown").alias("name"), F.sum("n").alias("lines")).checkpoint()
+    )
+    a, b = (names.select(F.col("key").alias(x), F.struct("name", "lines").alias(f"name_{x}")) for x in "ab")
+    pairs = pairs_within_edits(names.select("key"), "key").join(a, "a").join(b, "b")
+    first, second = F.least("name_a", "name_b"), F.greatest("name_a", "name_b")
+    return pairs.select(
+        first["name"].alias("name_a"), second["name"].alias("name_b"), "edits",
+        first["lines"].alias("lines_a"), second["lines"].alias("lines_b"),
+    )
+
+
+def customer_name_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of the target and all staged lines that are probably one customer with a
+    misspelt name."""
+    checkpoint_root(spark)
+    lines = target(spark, tables_dir).select("customer_name").union(all_staged_lines(spark, tables_dir).select("customer_name"))
+    return misspelt_names(lines)

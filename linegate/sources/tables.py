@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 STAGED_TABLE = "order_lines"
+NEXT_YEAR_TABLE = "order_lines_2014"
 TARGET_TABLE = "sales_target"
 EXPORT_TABLE = "export_files"
 
@@ -31,3 +32,8 @@ def target(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw export files as delivered: one row per file with its bytes."""
     return read_table(spark, tables_dir, EXPORT_TABLE)
+
+
+def all_staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged raw order lines, those of the following year included."""
+    return staged_lines(spark, tables_dir).unionByName(read_table(spark, tables_dir, NEXT_YEAR_TABLE))

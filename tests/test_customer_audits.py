@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import unicodedata
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -11,6 +13,7 @@ from linegate.functions.names import canonical_text, matching_text
 from linegate.jobs.customer_audits import (
     customer_name_variants,
     customer_segment_consistency,
+    misspelt_names,
     name_variants,
 )
 from tests.oracle import duck
@@ -68,3 +71,31 @@ def test_inconsistent_customers_match_python(spark, data_root, folder):
     got = customer_segment_consistency(spark, d).collect()
     assert {r.customer_name: (r.segments, r.provinces) for r in got} == want
     assert len(got) == len(want) > 0
+
+
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_misspelt_names_equal_those_of_all_pairs(spark):
+    rng = random.Random(2)
+    names = {"".join(rng.choices("abé", k=rng.randint(3, 11))) for _ in range(150)} | {"Anna Müller", "ana muler", "Strauß", "strausz"}
+    spellings = [*names, *(f" {n.upper()} " for n in names), *(unicodedata.normalize("NFD", n) for n in names), None, " "]
+    lines = spark.createDataFrame([(n,) for n in spellings * 2], "customer_name string")
+    shown, counts = {}, Counter()
+    for spelling in spellings * 2:
+        if key := matching_text(spelling):
+            shown[key] = max(shown.get(key, ""), spelling.strip())
+            counts[key] += 1
+    expected = set()
+    for a, b in combinations(shown, 2):
+        edits = _edits(a, b)
+        if edits <= 2 and min(len(a), len(b)) >= 5 * edits:
+            a, b = sorted((a, b), key=shown.get)
+            expected.add((shown[a], shown[b], edits, counts[a], counts[b]))
+    assert expected and {tuple(r) for r in misspelt_names(lines).collect()} == expected
