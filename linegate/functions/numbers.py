@@ -18,16 +18,17 @@ def to_target_decimal(c: Column | str) -> Column:
     side of a tie.  Here the fraction is split into two halves of at most 27 bits, so that
     their products with 10**10 are exact."""
     c = F.col(c) if isinstance(c, str) else c
-    size = F.abs(c)
+    # Only the innermost step is conditional. Spark computes repeated parts of an expression once
+    # only outside conditions, and a method that repeats them grows too long to be compiled.
+    size = F.when(F.abs(c) < 1e18, F.abs(c))
     fraction = size - F.floor(size)
     shifted = fraction * F.lit(float(2**27 + 1))
     high = shifted - (shifted - fraction)
     low = fraction - high
     units = F.floor(fraction * 1e10)
-    up = F.when((high * 1e10 - units - 0.5) + low * 1e10 >= 0, 1).otherwise(0)
+    up = F.floor((high * 1e10 - units - 0.5) + low * 1e10) + 1  # 1 from a half on, else 0
     rounded = F.floor(size).cast("decimal(19,0)") + (units + up).cast("decimal(11,0)") * F.lit(Decimal("1e-10"))
-    # The sign is a factor, so that the long expression above is evaluated once.
-    return F.when(size < 1e18, rounded * F.signum(c).cast("decimal(1,0)")).try_cast(DECIMAL)
+    return (rounded * F.signum(c).cast("decimal(1,0)")).try_cast(DECIMAL)
 
 
 def to_target_int(c: Column | str) -> Column:

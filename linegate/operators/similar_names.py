@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 
 
 def _without(text: Column, at: Column) -> Column:
-    return F.concat(F.substr(text, F.lit(1), at - 1), F.substr(text, at + 1))
-
-
-def _remainders(text: Column, chars_per_edit: int) -> Column:
-    """The text, and all that is left of it without one or, if it is long enough, two characters."""
-    length = F.char_length(text)
-    places = F.sequence(F.lit(1), length)
-    once = F.transform(places, lambda i: _without(text, i))
-    twice = F.flatten(F.transform(
-        places, lambda i: F.transform(F.filter(places, lambda j: j < i), lambda j: _without(_without(text, i), j))
-    ))
-    none = F.array().cast("array<string>")
-    return F.concat(
-        F.array(text), F.when(length >= chars_per_edit, once).otherwise(none),
-        F.when(length >= 2 * chars_per_edit, twice).otherwise(none),
+    """The text without its character at this place; place 0 leaves it as it is."""
+    return F.when(at == 0, text).otherwise(F.concat(F.substr(text, F.lit(1), at - 1), F.substr(text, at + 1)))
+
+
+def _remainders(names: DataFrame, chars_per_edit: int) -> DataFrame:
+    """Each name with the hash of itself and of what is left of it without one or, if it is
+    long enough, two characters."""
+    length, zero = F.char_length("name"), F.lit(0)
+    first = F.when(length >= chars_per_edit, length).otherwise(zero)
+    second = F.when(length >= 2 * chars_per_edit, F.greatest(F.col("i") - 1, zero)).otherwise(zero)
+    return (
+        names.select("name", F.explode(F.sequence(zero, first)).alias("i"))
+        .select("name", "i", F.explode(F.sequence(zero, second)).alias("j"))
+        .select("name", F.xxhash64(_without(_without(F.col("name"), F.col("i")), F.col("j"))).alias("part"))
     )
 
 
@@ -35,12 +34,12 @@ def pairs_within_edits(names: DataFrame, column: str, chars_per_edit: int = 5) -
     So each name is listed under its remainders' hashes, and only names that meet there are
     compared. A remainder is nearly the whole name; common first or last names alone bring no
     two together, and no pair of names is formed otherwise."""
-    parts = F.transform(_remainders(F.col(column), chars_per_edit), lambda x: F.xxhash64(x))
-    listed = names.select(F.col(column).alias("name"), F.explode(F.array_distinct(parts)).alias("part"))
+    # A name has some 200 remainders, so the few names are dealt to all cores first.
+    parts = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = _remainders(names.select(F.col(column).alias("name")).repartition(parts, "name"), chars_per_edit)
     a, b = listed.withColumnRenamed("name", "a"), listed.withColumnRenamed("name", "b")
-    edits = F.levenshtein("a", "b", 2)
     return (
-        a.join(b, "part").where("a < b").select("a", "b").distinct().withColumn("edits", edits)
+        a.join(b, "part").where("a < b").select("a", "b").distinct().withColumn("edits", F.levenshtein("a", "b", 2))
         .where(F.col("edits").between(1, 2))
         .where(F.least(F.char_length("a"), F.char_length("b")) >= chars_per_edit * F.col("edits"))
     )
