@@ -3,8 +3,9 @@
 The documents are sequences of line ids. Prefix doubling sorts all suffixes of these
 sequences by their first 1, 2, 4, ... lines. Two suffixes belong to one interval of common
 prefixes of a given length if they agree in the ranks of the first and of the last 2**k lines
-of that prefix. All but the first passage of such an interval are later copies. Everything
-here is a DataFrame operation; a line is shuffled only if it occurs more than once.
+of that prefix. All but the first passage of such an interval are later copies, unless they
+overlap it. Everything here is a DataFrame operation; a line is shuffled only if it occurs more
+than once.
 """
 
 from __future__ import annotations
@@ -107,7 +108,9 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Returns ``doc_id``, ``start`` and ``end``, line numbers from 0 with both ends included. A
     run holds at least ``min_words`` words, and each of its lines lies in a passage of that
     size which also stands earlier, in a document with a lower ``doc_id`` or further up in
-    the same one. Blank lines don't interrupt a passage.
+    the same one. Blank lines don't interrupt a passage. The first copy lies outside all runs:
+    a copy that overlaps it, or whose first copy would lose lines to another run, is no run.
+    Only a document that equals an earlier one as a whole always is.
     """
     checkpoint_root(docs.sparkSession)
     sequences = _line_sequences(docs).checkpoint()
@@ -129,9 +132,29 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         suffixes = _double(suffixes, level).checkpoint()
     passages = _passages(suffixes, min_words).select("doc_id", "start", "end", *_interval(levels)).checkpoint()
     interval = ["size", "head", "tail"]
-    firsts = passages.groupBy(*interval).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-    later = passages.join(firsts.where("n > 1"), interval).where(F.struct("doc_id", "start") > F.col("first"))
-    return _merge(later.select("doc_id", "start", "end")).union(copies)
+    firsts = passages.groupBy(*interval).agg(
+        F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("n")
+    ).where("n > 1")
+    later = (
+        passages.join(firsts, interval).where("doc_id <> first.doc_id or start > first.end")
+        .select("doc_id", "start", "end", "first").checkpoint()
+    )
+    harmed = _harmed_firsts(later)
+    return _merge(later.join(harmed, "first", "left_anti").select("doc_id", "start", "end")).union(copies)
+
+
+def _harmed_firsts(later: DataFrame) -> DataFrame:
+    """The first copies, as ``first``, that would lose a line if all later copies were deleted."""
+    runs = _merge(later.select("doc_id", "start", "end")).select(
+        "doc_id", F.col("start").alias("at"), F.col("end").alias("upto"), F.lit(None).cast(later.schema["first"].dataType).alias("first")
+    )
+    firsts = later.select("first").distinct().select(
+        F.col("first.doc_id").alias("doc_id"), F.col("first.end").alias("at"), F.lit(None).cast("int").alias("upto"), "first"
+    )
+    # Runs don't overlap, so only the last one that starts before a first copy ends can reach into it.
+    before = Window.partitionBy("doc_id").orderBy("at", F.col("first").isNotNull())
+    reach = F.max("upto").over(before.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return runs.union(firsts).withColumn("reach", reach).where("reach >= first.start").select("first")
 
 
 def _merge(passages: DataFrame) -> DataFrame:
