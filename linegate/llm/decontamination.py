@@ -12,11 +12,13 @@ from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linegate.session import fresh_dir
+
 EDIT_SHARE = 0.08  # edits that a quote may have, per character of the item
-SHORTEST_ITEM = 25  # characters; shorter items are common phrases that prove nothing
+SHORTEST_ITEM = 25  # characters, unless told otherwise; shorter items are common phrases that prove nothing
 BLOCK_CHARS = 2_000_000  # item text that is sent to the executors at once
 
 
@@ -94,11 +96,11 @@ class ItemFinder:
         return found
 
 
-def _item_blocks(items: DataFrame) -> Iterator[list[tuple[object, str]]]:
+def _item_blocks(items: DataFrame, shortest: int) -> Iterator[list[tuple[object, str]]]:
     block, size = [], 0
     for item_id, text in items.select("item_id", "text").toLocalIterator():
         text = normalize(text)
-        if len(text) >= SHORTEST_ITEM:
+        if len(text) >= max(1, shortest):
             block.append((item_id, text))
             size += len(text)
         if size >= BLOCK_CHARS:
@@ -108,26 +110,11 @@ def _item_blocks(items: DataFrame) -> Iterator[list[tuple[object, str]]]:
         yield block
 
 
-def quoted_items(docs: DataFrame, items: DataFrame) -> Column:
-    """For each row of ``docs``, an array of ``item_id`` and ``distance`` of quoted items.
-
-    ``items`` has ``item_id`` and ``text`` and may be of any size: its texts are matched in
-    blocks of ``BLOCK_CHARS``, each against the whole ``text`` of every document. Null and
-    empty texts quote nothing; null and very short items are not looked for. Items that
-    repeat are reported once each.
-    """
-    id_type = items.schema["item_id"].dataType.simpleString()
-    result = f"array<struct<item_id: {id_type}, distance: int>>"
-    found = F.array().cast(result)
-    for block in _item_blocks(items):
-        found = F.concat(found, _search(docs, block, result))
-    return found
-
-
-def _search(docs: DataFrame, block: list[tuple[object, str]], result: str) -> Column:
+def _search(docs: DataFrame, block: list[tuple[object, str]], id_type: str) -> DataFrame:
+    """``docs`` without ``text``, one row per quoted item of the block."""
     shared = docs.sparkSession.sparkContext.broadcast(block)
 
-    @F.pandas_udf(result)
+    @F.pandas_udf(f"array<struct<item_id: {id_type}, distance: int>>")
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         finder = ItemFinder([text for _, text in shared.value])
         for texts in batches:
@@ -136,17 +123,32 @@ def _search(docs: DataFrame, block: list[tuple[object, str]], result: str) -> Co
                 for t in texts
             ], dtype=object)
 
-    return search("text")
+    return docs.withColumn("quote", F.explode(search("text"))).select(*(c for c in docs.columns if c != "text"), "quote.*")
+
 
+def find_quotes(docs: DataFrame, items: DataFrame, shortest: int = SHORTEST_ITEM) -> DataFrame:
+    """One row per document and quoted item: ``doc_id``, ``item_id`` and ``distance``.
 
-def find_quotes(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per document and quoted item: ``doc_id``, ``item_id`` and ``distance``."""
-    return docs.select("doc_id", F.explode(quoted_items(docs, items)).alias("quote")).select("doc_id", "quote.*")
+    ``items`` has ``item_id`` and ``text`` and may be of any size: its texts are matched in
+    blocks of ``BLOCK_CHARS``, each against the whole ``text`` of every document, and the
+    quotes of a block are written before the next one is sent out. Null and empty texts quote
+    nothing. Null and empty items are not looked for, nor are those with fewer than
+    ``shortest`` characters; 0 looks for all. Items and rows that repeat are reported each.
+    """
+    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "quotes")
+    docs, id_type = docs.select("doc_id", "text"), items.schema["item_id"].dataType.simpleString()
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {id_type}, distance int"
+    spark.createDataFrame([], schema).write.parquet(folder)
+    for block in _item_blocks(items, shortest):
+        _search(docs, block, id_type).write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that quote no item, with all their columns.
+def drop_leaks(docs: DataFrame, items: DataFrame, shortest: int = SHORTEST_ITEM) -> DataFrame:
+    """The documents that quote no item (see :func:`find_quotes`), with all their columns.
 
-    Repeated rows are judged alike. A column named ``_quotes`` is not allowed.
+    Rows are told apart by a digest of their text, so ids may be null or repeated.
     """
-    return docs.withColumn("_quotes", quoted_items(docs, items)).where(F.size("_quotes") == 0).drop("_quotes")
+    digest = F.md5("text")
+    leaks = find_quotes(docs.select(digest.alias("doc_id"), "text"), items, shortest).select("doc_id").distinct()
+    return docs.join(leaks, digest == leaks["doc_id"], "left_anti")
