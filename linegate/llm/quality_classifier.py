@@ -8,6 +8,7 @@ the model has not seen turns its margin into a score between 0 and 1.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -111,11 +112,22 @@ def fit_sigmoid(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
+def _pack(found: np.ndarray) -> bytes:
+    """Features as a compressed bit map of at most some 8 kB, however long the text was."""
+    held = np.zeros((1 << BUCKET_BITS) + LONGEST_RUN, bool)
+    held[found] = True
+    return zlib.compress(np.packbits(held).tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(zlib.decompress(packed), np.uint8))).astype(np.int32)
+
+
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [features(text.as_py() or b"") for text in batch.column("text").cast(pa.binary())]
+        found = [_pack(features(text.as_py() or b"")) for text in batch.column("text").cast(pa.binary())]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("label"), pa.array(found, pa.list_(pa.int32()))], names=["label", "found"]
+            [batch.column("doc_id"), batch.column("label"), pa.array(found, pa.binary())], names=["doc_id", "label", "found"]
         )
 
 
@@ -123,19 +135,23 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on at most ``SAMPLE_ROWS`` labelled documents, chosen by a hash of the id.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``label``, 1 for good
-    and 0 for bad. Rows with a null id or label are left out, and of a repeated id the
-    lowest label counts. If only one class is labelled, all texts get its share as score.
+    and 0 for bad. Rows with a null id or label are left out. Of a repeated id the lowest
+    label counts, and one of its texts. If only one class is labelled, all texts get its share
+    as score. The same rows give the same model, however they are laid out in files.
     """
     sample = (
         labels.where("doc_id is not null and label is not null")
         .groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
     )
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        .select("text", "label").mapInArrow(_feature_rows, "label int, found array<int>").toArrow()
+        .select("doc_id", "text", "label").mapInArrow(_feature_rows, f"doc_id {id_type}, label int, found binary")
+        .groupBy("doc_id").agg(F.min("label").alias("label"), F.min("found").alias("found"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").select("label", "found").toArrow()
     )
-    found = [row.values.to_numpy() for row in rows["found"]]
+    found = [_unpack(row.as_py()) for row in rows["found"]]
     known = rows["label"].to_numpy().astype(np.int64)
     held_back = np.arange(len(found)) % 5 == 0
     fitted_on = [f for f, skip in zip(found, held_back, strict=True) if not skip]
