@@ -74,10 +74,17 @@ def is_identifier(candidate: str) -> bool:
 
 
 def random_spans(text: str, taken: list[tuple[int, int, int]], ranks: bytes) -> list[tuple[int, int, int]]:
-    """Spans of strings with few characters per token that no pattern has found already."""
+    """Spans of strings with few characters per token that no pattern has found already.
+
+    ``taken`` holds what the patterns found, in text order.
+    """
     spans = []
+    passed, upto = 0, 0  # found spans that start before the candidate ends, and their furthest end
     for m in _CANDIDATE.finditer(text):
-        if is_identifier(m[0]) or any(start < m.end() and m.start() < end for start, _, end in taken):
+        while passed < len(taken) and taken[passed][0] < m.end():
+            upto = max(upto, taken[passed][2])
+            passed += 1
+        if upto > m.start() or is_identifier(m[0]):
             continue
         if len(m[0]) <= MAX_CHARS_PER_TOKEN * len(_encoding(ranks).encode_ordinary(m[0])):
             spans.append((m.start(), 3, m.end()))
