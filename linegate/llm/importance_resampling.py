@@ -251,6 +251,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = DRAWN_PERCENT, s
     long_enough = F.col("n_words") >= MIN_WORDS
     ordered = (
         weigh_documents(docs, target).withColumn("score", F.col("weight") + _noise(seed))
+        .checkpoint()  # a sort reads its input twice, first to find the bounds of its parts
         .orderBy(F.desc(long_enough), F.desc("score"), F.asc_nulls_last("doc_id"))
         .withColumn("place", F.monotonically_increasing_id())
         .withColumns({"part": F.shiftright("place", 33), "place": F.col("place").bitwiseAND((1 << 33) - 1)})
