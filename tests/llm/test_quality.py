@@ -81,6 +81,17 @@ def test_classifier_tells_unseen_texts_apart(spark, texts):
     assert scores[120] == scores[121]  # null and empty
 
 
+def test_scores_do_not_depend_on_the_layout(spark, texts):
+    good, bad, odd = texts
+    rows = list(enumerate([*good, *bad, *odd, *bad[:20], *good[:20]])) + [(3, "another text"), (3, good[9])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, int(i < 60 or i > 147)) for i in range(168)], "doc_id long, label int")
+    models = [fit_quality_model(d, labels) for d in (docs.coalesce(1), docs.repartition(7, "text"), docs.orderBy("text"))]
+    for model in models[1:]:
+        assert (model.weights == models[0].weights).all()
+        assert (model.slope, model.offset) == (models[0].slope, models[0].offset)
+
+
 def test_classifier_with_one_class_or_no_rows(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], SCHEMA)
     model = fit_quality_model(docs, spark.createDataFrame([(1, 1)], "doc_id long, label int"))
