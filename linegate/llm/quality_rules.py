@@ -21,6 +21,7 @@ from linegate.llm.ngrams import ngram_hashes, repeated, white_space, word_hashes
 BUCKET_BITS = 16
 PRIOR_NGRAMS = 20.0  # expected n-grams a bucket needs before its ratio carries half its weight
 MIN_LOG_RATIO = -0.08  # kept documents have at least this mean log ratio
+FILTER_BITS = 1 << 24  # of the filter that finds the texts of trusted documents
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 
@@ -63,19 +64,40 @@ def _texts(column: pa.Array) -> Iterator[bytes]:
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
     for batch in batches:
-        trusted = batch.column("trusted").to_pylist()
-        for text, is_trusted in zip(_texts(batch.column("text")), trusted, strict=True):
-            found = np.bincount(_buckets(word_hashes(text)), minlength=1 << BUCKET_BITS)
-            counts[0] += found
-            if is_trusted:
-                counts[1] += found
-    used = np.flatnonzero(counts[0])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])],
-        names=["bucket", "corpus", "target"],
+        for text in _texts(batch.column("text")):
+            counts += np.bincount(_buckets(word_hashes(text)), minlength=1 << BUCKET_BITS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["bucket", "n"])
+
+
+def _multinomial(docs: DataFrame) -> np.ndarray:
+    """How many n-grams of all texts fall into each bucket."""
+    rows = docs.select("text").mapInArrow(_count_buckets, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counts = np.zeros(1 << BUCKET_BITS)
+    for bucket, n in rows.toPandas().itertuples(index=False):
+        counts[bucket] = n
+    return counts
+
+
+def _trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The documents whose id is in ``trusted``.
+
+    Ids are hashed to ``FILTER_BITS`` bits, and documents without a trusted bit are dropped
+    before the join, so that it shuffles few other texts. The filter's size is fixed: it is at
+    most ``FILTER_BITS / 64`` numbers, however many ids there are.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    place = F.expr(f"shiftright(pmod(xxhash64(doc_id), {FILTER_BITS}), 6)").alias("place")
+    known = trusted.select("doc_id").where("doc_id is not null").distinct()
+    marks = known.select(place, F.expr(f"shiftleft(1L, int(pmod(xxhash64(doc_id), {FILTER_BITS}) & 63))").alias("mark"))
+    passes = marks.groupBy("place").agg(F.expr("bit_or(mark)").alias("marks"))
+    likely = (
+        docs.select("doc_id", "text", place).join(F.broadcast(passes), "place")
+        .where(F.getbit("marks", bit.bitwiseAND(63).cast("int")) == 1)
     )
+    return likely.join(known.hint("merge"), "doc_id").select("text")
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
@@ -85,20 +107,12 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     documents. The target multinomial counts all of these, the corpus multinomial every
     document. Without trusted text all ratios are 0.
     """
-    known = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
-    rows = (
-        docs.select("doc_id", "text").join(known, "doc_id", "left")
-        .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-        .mapInArrow(_count_buckets, "bucket long, corpus long, target long")
-        .groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
-        .toPandas()
-    )
-    ratios = np.zeros(1 << BUCKET_BITS)
-    total, target_total = rows["corpus"].sum(), rows["target"].sum()
-    if target_total:
-        expected = rows["corpus"] * (target_total / total)
-        ratios[rows["bucket"]] = np.log((rows["target"] + PRIOR_NGRAMS) / (expected + PRIOR_NGRAMS))
-    return ratios
+    target = _multinomial(_trusted_texts(docs, trusted))
+    if not target.any():
+        return np.zeros(1 << BUCKET_BITS)
+    corpus = _multinomial(docs)
+    expected = corpus * (target.sum() / corpus.sum())
+    return np.where(corpus > 0, np.log((target + PRIOR_NGRAMS) / (expected + PRIOR_NGRAMS)), 0.0)
 
 
 def apply_quality_rules(
