@@ -7,6 +7,7 @@ they never create or remove anything else."""
 from __future__ import annotations
 
 import logging
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from linegate.jobs.sql_snippets import conformed_lines_sql, gate_counts_sql
 from linegate.operators import quality
 from linegate.operators.conform import conform_to_schema
 from linegate.operators.keys import within_keys_of
-from linegate.plans import load, replay
+from linegate.plans import load, monthly_sales, replay
 from linegate.plans import transform as tr
 from linegate.schema import TARGET_COLUMNS, TARGET_SCHEMA
 from linegate.session import fresh_dir
@@ -53,6 +54,23 @@ def replay_staged_batches(spark: SparkSession, staged: DataFrame, target: Target
     return entries.orderBy("seq").select(F.col("unit").alias("batch_id"), *RUN_LOG_COLUMNS[1:])
 
 
+def replay_with_summary(
+    spark: SparkSession, staged: DataFrame, target: TargetTable, state_dir: str, summary_dir: str, batches_per_load: int = 12
+) -> DataFrame:
+    """Replay the staged batches in loads of a few batches each, keep the monthly sales summary
+    in step after every load, and return the summary.
+
+    A load rewrites only the months of the rows that it appended. Months that an interrupted
+    run left behind are found and rewritten before the first load."""
+    monthly_sales.refresh_monthly_sales(target, summary_dir)
+    arrived = staged.groupBy("batch_id").agg(F.min("received_at").alias("at")).orderBy("at", "batch_id").toLocalIterator()
+    while batches := [r["batch_id"] for r in islice(arrived, batches_per_load)]:
+        mark = target.mark()
+        replay_staged_batches(spark, staged.where(F.col("batch_id").isin(batches)), target, state_dir)
+        monthly_sales.refresh_monthly_sales(target, summary_dir, above=mark)
+    return monthly_sales.read_monthly_sales(spark, summary_dir)
+
+
 LOAD_RESULT_SCHEMA = (
     "batch_id long, mark long, source_rows long, new_rows long, inserted_rows long, total_rows long, status string"
 )
@@ -94,13 +112,7 @@ def sales_etl(
     done = replay.LoadLog(spark, state_dir).done_units().withColumnRenamed("unit", "file_id")
     todo = files.join(done, on="file_id", how="left_anti")
     result = tr.transform_export_files(todo, processed_dir=processed_dir, landing_dir=landing_dir)
-    rejected = tr.rejection_reasons(result.report)
-    if first := rejected.orderBy("file_id").limit(quality.MOST_LISTED).collect():
-        table = f"{state_dir.rstrip('/')}/rejected"
-        rejected.write.mode("append").parquet(table)
-        log.warning("%d export files rejected; the reasons for all are in %s", rejected.count(), table)
-        for r in first:
-            log.warning("export file %s rejected: %s", r["file_id"], "; ".join(r["reasons"]))
+    tr.report_rejections(result.report, f"{state_dir.rstrip('/')}/rejected")
     units = todo.select("file_id", "received_at").join(
         result.report.select("file_id", F.col("accepted").alias("passed"), F.col("records").alias("source_rows")),
         on="file_id",

@@ -49,11 +49,17 @@ def stale_months(target: TargetTable, summary_dir: str) -> list[dt.date | None]:
     return [r["month"] for r in now.join(held, on=same, how="left_anti").collect()]
 
 
-def refresh_monthly_sales(target: TargetTable, summary_dir: str) -> list[dt.date | None]:
+def refresh_monthly_sales(target: TargetTable, summary_dir: str, above: int | None = None) -> list[dt.date | None]:
     """Bring the summary in ``summary_dir`` up to date and return the months rewritten.
 
-    There is one folder per month, and only those of stale months are replaced."""
-    months = stale_months(target, summary_dir)
+    There is one folder per month, and only those of stale months are replaced. After a load,
+    ``above`` is the mark before it: then only the rows above it are read to find the months,
+    and not the whole target."""
+    if above is None:
+        months = stale_months(target, summary_dir)
+    else:
+        added = target.read().where(F.col(target.key) > above)
+        months = [r["month"] for r in added.select(_month().alias("month")).distinct().collect()]
     if months:
         dated = [m for m in months if m]
         touched = _month().isin(dated)

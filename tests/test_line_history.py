@@ -146,3 +146,20 @@ def test_monthly_sales_follow_the_target(spark, data_root, folder):
     got = rows_of_spark(monthly_sales.read_monthly_sales(spark, f"{work}/summary"))
     assert Counter(got) == Counter(rows_of_spark(monthly_sales.summarise_months(t.read())))
     assert sum(r[4] for r in got) == t.count()
+
+
+def test_summary_follows_every_load(spark, small_dir, monkeypatch):
+    t, work, touched = _seed(spark, small_dir), tempfile.mkdtemp(prefix="months-"), []
+    refresh = monthly_sales.refresh_monthly_sales
+
+    def noted(target, folder, above=None):
+        months = refresh(target, folder, above)
+        assert monthly_sales.stale_months(target, folder) == []
+        touched.append(len(months))
+
+    monkeypatch.setattr(monthly_sales, "refresh_monthly_sales", noted)
+    staged = staged_lines(spark, small_dir)
+    summary = loads.replay_with_summary(spark, staged, t, f"{work}/state", f"{work}/summary", batches_per_load=2)
+    batches = staged.select("batch_id").distinct().count()
+    assert len(touched) == 1 + (batches + 1) // 2 and max(touched[1:]) < touched[0]
+    assert Counter(rows_of_spark(summary)) == Counter(rows_of_spark(monthly_sales.summarise_months(t.read())))
