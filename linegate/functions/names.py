@@ -49,3 +49,12 @@ def matching_key(texts: pd.Series) -> pd.Series:
 def outer_blanks_off(texts: pd.Series) -> pd.Series:
     """Texts without surrounding white space of any kind.  Apply it to distinct values."""
     return texts.str.strip()
+
+
+# White space that Python's str.strip takes off; Spark's trim takes off blanks only.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
+
+def trimmed(c: Column | str) -> Column:
+    """Like :func:`outer_blanks_off`, in compiled code, for use on every row."""
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
