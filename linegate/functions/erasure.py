@@ -23,26 +23,37 @@ _QUOTED = re.compile(r'"((?:[^"]++|"")*+)"(.*)', re.DOTALL)
 
 def field_value(raw: bytes) -> str:
     """A field's text: repaired UTF-8, line feeds as line ends, without its quotes."""
-    text = re.sub("\r\n?", "\n", raw.decode("utf-8", "replace"))
+    text = raw.decode("utf-8", "replace")
+    if not text.startswith('"'):
+        return text
+    text = re.sub("\r\n?", "\n", text)
     quoted = _QUOTED.fullmatch(text)
     return quoted[1].replace('""', '"') + quoted[2] if quoted else text
 
 
+def _is_named(raw: bytes, key: str) -> bool:
+    value = field_value(raw)
+    return matching_text(value) == key and value not in NULL_TOKENS
+
+
 def erase_in_file(content: bytes, key: str) -> tuple[bytes, int]:
     """The file with every data field that equals the name replaced by ``ERASED``, and how many
     there were. ``key`` is the name's :func:`matching_text`; the header stays."""
+    start = _HEADER.match(content).end()
+    data = content[start:]
+    named = {raw for raw in set(_DATA_FIELD.findall(data)) if _is_named(raw, key)}
+    if not named:
+        return content, 0
     erased = 0
 
     def replace(field: re.Match) -> bytes:
         nonlocal erased
-        value = field_value(field[0])
-        if value in NULL_TOKENS or matching_text(value) != key:
+        if field[0] not in named:
             return field[0]
         erased += 1
         return ERASED.encode()
 
-    start = _HEADER.match(content).end()
-    return content[:start] + _DATA_FIELD.sub(replace, content[start:]), erased
+    return content[:start] + _DATA_FIELD.sub(replace, data), erased
 
 
 def erase_name(content: Column | str, key: str | None) -> Column:
