@@ -37,12 +37,17 @@ def erase_from_lines(tables: list[DataFrame], name: str | None, column: str = "c
     return [t.withColumn(column, F.when(is_named, F.lit(ERASED)).otherwise(F.col(column))) for t in tables]
 
 
-def write_erased_tables(spark: SparkSession, tables_dir: str, name: str | None, folder: str) -> DataFrame:
-    """Write all tables that can hold a customer's name anew under ``folder``, without that name.
-
-    Returns one row per raw file: ``source`` (its table), ``file_id``, ``content`` and ``erased``,
-    the number of fields erased. The written file tables have that last column too. Fields that
-    only contain the name stay. The name itself is written nowhere."""
+def erase_customer(
+    spark: SparkSession, tables_dir: str, name: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Write all tables that can hold a customer's name anew, without that name; the given tables stay.
+
+    Without a name, the customer with the most lines in the target is erased; without a folder,
+    a new one is taken. Returns one row per raw file: ``source`` (its table), ``file_id``,
+    ``content`` and ``erased``, the number of fields erased. The written file tables have that
+    last column too. Fields that only contain the name stay. The name itself is written nowhere."""
+    name = name or most_frequent_name(read_table(spark, tables_dir, TARGET_TABLE))
+    folder = folder or fresh_dir(spark, "erased")
     lines = [read_table(spark, tables_dir, table) for table in LINE_TABLES]
     for table, rows in zip(LINE_TABLES, erase_from_lines(lines, name)):
         rows.write.parquet(table_path(folder, table))
@@ -56,10 +61,3 @@ def write_erased_tables(spark: SparkSession, tables_dir: str, name: str | None,
         read_table(spark, folder, table).select(F.lit(table).alias("source"), "file_id", "content", "erased")
         for table in FILE_TABLES
     ])
-
-
-def erase_customer(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
-    """Erase a customer from all tables, written anew under a new folder; the given tables stay.
-    Without a name, the customer with the most lines in the target is erased."""
-    name = name or most_frequent_name(read_table(spark, tables_dir, TARGET_TABLE))
-    return write_erased_tables(spark, tables_dir, name, fresh_dir(spark, "erased"))

@@ -48,7 +48,7 @@ def test_whole_tables(spark, data_root, tmp_path, folder):
     name = erasure.most_frequent_name(read_table(spark, d, "sales_target"))
     assert name == spellings[key]
 
-    got = {(r.source, r.file_id): r for r in erasure.write_erased_tables(spark, d, name, out).collect()}
+    got = {(r.source, r.file_id): r for r in erasure.erase_customer(spark, d, name, out).collect()}
     total = 0
     for table in erasure.FILE_TABLES:
         for row in read_table(spark, d, table).collect():
