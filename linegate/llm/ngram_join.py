@@ -3,15 +3,16 @@
 Documents with the same n-gram set are copies and are compared once. MinHash signatures are
 cut into bands, and documents that agree on a whole band share a bucket. In each bucket the
 full n-gram sets of all members are compared, in blocks of bounded size, and only link
-counts and a spanning forest leave the task, so a group of copies costs rows in proportion
-to its members and not to its pairs.
+counts and a spanning forest leave the task. The texts of a bucket are sent once, however
+large it is: pairs of blocks get the few n-grams in which near copies differ.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -105,69 +106,118 @@ def shared_ngrams(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _links(members: list[tuple], similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Link counts and the first linked member of each member of one block pair.
+class Member(NamedTuple):
+    """A document in a bucket. ``differences`` are the n-grams that only one of the document
+    and the bucket's leader has; without a leader they are the document's own."""
 
-    A member is ``(doc_id, copies, text, buckets, band, block, other_block)``. Two members are
-    linked here only if this is the first bucket that they share.
+    doc_id: object
+    copies: int
+    ngrams: int
+    differences: np.ndarray
+    buckets: list[int]
+    band: int
+    block: int
+
+
+def _links(members: list[Member], similarity: float, across: bool) -> Iterator[tuple]:
+    """``(doc_id, links, root)`` of each linked member; ``root`` is the first that links lead to.
+
+    Two members are linked here only if this is the first bucket that they share and, with
+    ``across``, if they are of different blocks.
     """
-    sets = [ngram_set(m[2]) for m in members]
-    sizes = np.array([len(s) for s in sets])
-    common = shared_ngrams(sets)
+    common = shared_ngrams([m.differences for m in members])
+    sizes = np.array([m.ngrams for m in members])
+    leftover = sizes - np.array([len(m.differences) for m in members])
+    common += (leftover[:, None] + leftover) / 2
     linked = common >= similarity * (sizes[:, None] + sizes - common) - 1e-3
-    buckets = np.array([m[3] for m in members])
-    for earlier in range(members[0][4]):
+    buckets = np.array([m.buckets for m in members])
+    for earlier in range(members[0].band):
         column = buckets[:, earlier]
         linked &= (column[:, None] != column) | (column == 0)
     np.fill_diagonal(linked, False)
-    own = np.array([m[5] for m in members])
-    if len(set(own)) > 1:
-        linked &= own[:, None] != own
-    elif members[0][5] != members[0][6]:
-        linked[:] = False  # the other block has no member
-    counts = linked @ np.array([m[1] for m in members], np.float64)
+    if across:
+        blocks = np.array([m.block for m in members])
+        linked &= blocks[:, None] != blocks
+    counts = linked @ np.array([m.copies for m in members], np.float64)
     first = np.arange(len(members))
     while True:
         near = np.where(linked, first, len(members)).min(axis=1, initial=len(members))
         lower = np.minimum(first, near)
         lower = lower[lower]
         if (lower == first).all():
-            return counts, first
+            break
         first = lower
+    for m, count, root in zip(members, counts, first, strict=True):
+        if count:
+            yield m.doc_id, int(count), members[root].doc_id
 
 
-def _compare(similarity: float):
-    names = ["doc_id", "links", "root"]
+def _by_cell(work: Callable[[tuple, list[tuple]], Iterator[tuple]], keys: int, schema: Callable[[pa.DataType], pa.Schema]):
+    """Apply ``work`` to the rows of each cell; the first ``keys`` columns name it and sort the rows."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, members, out = None, [], []
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, rows, out, form = None, [], [], None
 
-        def finish() -> None:
-            if len(members) > 1:
-                counts, first = _links(members, similarity)
-                out.extend((m[0], int(c), members[f][0]) for m, c, f in zip(members, counts, first, strict=True) if c)
+        def written() -> pa.RecordBatch:
+            columns = zip(*out, strict=True)
+            batch = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, form, strict=True)], schema=form)
+            out.clear()
+            return batch
 
         for batch in batches:
+            form = schema(batch.schema.field("doc_id").type)
             columns = [batch.column(i) for i in range(batch.num_columns)]
-            id_type = columns[3].type
-            keys = zip(*(c.to_pylist() for c in columns[:3]), strict=True)
-            for i, key in enumerate(keys):
+            for i, key in enumerate(zip(*(c.to_pylist() for c in columns[:keys]), strict=True)):
                 if key != cell:
-                    finish()
-                    cell, members = key, []
-                members.append(tuple(c[i].as_py() for c in columns[3:]))
+                    if rows:
+                        out.extend(work(cell, rows))
+                        if out:
+                            yield written()
+                    cell, rows = key, []
+                rows.append(tuple(c[i].as_py() for c in columns[keys:]))
+        if rows:
+            out.extend(work(cell, rows))
             if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(v, t) for v, t in zip(zip(*out, strict=True), (id_type, pa.int64(), id_type), strict=True)], names=names
-                )
-                out.clear()
-        finish()
-        if out:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(v, t) for v, t in zip(zip(*out, strict=True), (id_type, pa.int64(), id_type), strict=True)], names=names
-            )
+                yield written()
+
+    return run
+
+
+def _compare_texts(similarity: float):
+    """Links of a bucket that is one block; of a larger one, how its members differ from its leader."""
+
+    def work(cell: tuple, rows: list[tuple]) -> Iterator[tuple]:
+        _, block, blocks = cell
+        sets = [ngram_set(text) for _, _, text, _, _, _ in rows]
+        members = [
+            Member(doc_id, copies, len(s), s, buckets, band, own)
+            for (doc_id, copies, _, buckets, band, own), s in zip(rows, sets, strict=True)
+        ]
+        if blocks == 1:
+            for link in _links(members, similarity, across=False):
+                yield *link, *[None] * 7
+            return
+        for m in members:  # the first is the leader, which is sent to every block
+            if m.block == block:
+                differences = np.setxor1d(m.differences, sets[0], assume_unique=True)
+                yield m.doc_id, None, None, m.copies, m.ngrams, differences.tobytes(), m.buckets, m.band, block, blocks
 
-    return compare
+    return _by_cell(work, 3, lambda id_type: pa.schema([
+        ("doc_id", id_type), ("links", pa.int64()), ("root", id_type), ("copies", pa.int64()), ("ngrams", pa.int64()),
+        ("differences", pa.binary()), ("buckets", pa.list_(pa.int64())), ("band", pa.int32()), ("block", pa.int32()),
+        ("blocks", pa.int32()),
+    ]))
+
+
+def _compare_differences(similarity: float):
+    """Links within a block, or between two blocks, of a large bucket."""
+
+    def work(cell: tuple, rows: list[tuple]) -> Iterator[tuple]:
+        _, low, high = cell
+        members = [Member(*row[:3], np.frombuffer(row[3], np.uint64), *row[4:]) for row in rows]
+        return _links(members, similarity, across=low != high)
+
+    return _by_cell(work, 3, lambda id_type: pa.schema([("doc_id", id_type), ("links", pa.int64()), ("root", id_type)]))
 
 
 def join_similar(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -177,7 +227,7 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, recall: float
     documents whose n-gram sets have at least this Jaccard similarity; a pair at exactly the
     threshold is found with probability ``recall``, and closer pairs more often. ``class_id``
     is the smallest ``doc_id`` that a chain of links leads to. A text without words has no
-    n-grams and no links. A repeated ``doc_id`` counts as a copy of itself.
+    n-grams and no links. ``keep_one_of_each_class`` shows how to make repeated ids unique.
     """
     checkpoint_root(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -202,37 +252,57 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, recall: float
         .where("size > 1")
         .withColumn("blocks", F.ceil(F.greatest(F.col("size") / BLOCK_TEXTS, F.col("ngrams") / BLOCK_NGRAMS)).cast("int"))
         # Very similar documents share many buckets; of buckets with the same members one is enough.
-        .groupBy("size", "who", "low").agg(F.min(F.struct("band", "bucket", "blocks")).alias("b")).select("b.*")
+        .groupBy("size", "who", "low").agg(F.min(F.struct("band", "bucket", "blocks")).alias("b")).select("b.*", "low")
     )
+    place = F.struct("bucket", "blocks", (F.col("doc_id") == F.col("low")).alias("leads"))
     placed = (
         members.join(kept, ["band", "bucket"]).groupBy("doc_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("band", F.struct("bucket", "blocks")))).alias("places"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("band", place))).alias("places"))
     )
     texts = placed.join(sets.select("doc_id", "copies"), "doc_id").join(docs.select("doc_id", "text"), "doc_id")
     return _classes(signed, sets, _verify(texts, similarity, choose_bands(similarity, recall)[0], id_type))
 
 
 def _verify(texts: DataFrame, similarity: float, bands: int, id_type: str) -> DataFrame:
-    """Per document and bucket, the links found and one document that it is linked with."""
+    """Per document and bucket, the links found and one document that it is linked with.
+
+    Each text is sent once to each of its buckets. If a bucket has several blocks, only the
+    n-grams in which its members differ from its leader go on to every pair of blocks.
+    """
     buckets = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.coalesce(F.col("places")[b]["bucket"], F.lit(0))
     )
-    blocks = F.col("place.blocks")
-    cells = (
+    own = F.pmod(F.xxhash64("doc_id"), F.col("place.blocks")).cast("int")
+    compared = (
         texts.withColumn("buckets", buckets)
         .select("doc_id", "copies", "text", "buckets", F.explode("places").alias("band", "place"))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("own", own)
+        .withColumn("block", F.explode(
+            F.when(F.col("place.leads"), F.sequence(F.lit(0), F.col("place.blocks") - 1)).otherwise(F.array("own"))
+        ))
         .select(
-            F.col("place.bucket").alias("bucket"), F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"), "doc_id", "copies", F.col("text").cast("binary").alias("text"),
-            "buckets", "band", "block", "other",
+            F.col("place.bucket").alias("bucket"), "block", F.col("place.blocks").alias("blocks"), "doc_id", "copies",
+            F.col("text").cast("binary").alias("text"), "buckets", "band", "own",
+        )
+        .repartition("bucket", "block").sortWithinPartitions("bucket", "block", "doc_id")
+        .mapInArrow(
+            _compare_texts(similarity),
+            f"doc_id {id_type}, links long, root {id_type}, copies long, ngrams long, differences binary, "
+            "buckets array<long>, band int, block int, blocks int",
         )
+        .checkpoint()
     )
-    return (
-        cells.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "doc_id")
-        .mapInArrow(_compare(similarity), f"doc_id {id_type}, links long, root {id_type}").checkpoint()
+    across = (
+        compared.where("differences is not null")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            F.col("buckets")[F.col("band")].alias("bucket"), F.least("block", "other").alias("low"),
+            F.greatest("block", "other").alias("high"), "doc_id", "copies", "ngrams", "differences", "buckets", "band", "block",
+        )
+        .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "doc_id")
+        .mapInArrow(_compare_differences(similarity), f"doc_id {id_type}, links long, root {id_type}")
     )
+    return compared.where("links is not null").select("doc_id", "links", "root").unionByName(across).checkpoint()
 
 
 def _classes(signed: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
