@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linegate.jobs import loads
 from linegate.jobs.batch_files import compare_batches, late_rows_of_files
-from linegate.jobs.line_history import order_line_history
+from linegate.jobs.line_history import order_line_history, write_line_history
 from linegate.jobs.sql_snippets import conformed_lines_sql, gate_counts_sql
 from linegate.operators.arrivals import over_earlier
 from linegate.operators.history import conflicting_rows, line_versions
@@ -53,6 +53,39 @@ def test_history_matches_python(spark, data_root, folder):
     assert got == want
 
 
+def test_a_new_batch_rewrites_only_its_key_ranges(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="history-")
+    loaded, staged = target(spark, small_dir), staged_lines(spark, small_dir)
+    width = loaded.agg(F.max("row_id")).first()[0] // 20
+
+    def files():
+        return {
+            os.path.join(at, name) for at, _, names in os.walk(f"{work}/kept/versions") for name in names if name.endswith(".parquet")
+        }
+
+    # The last batch that passes the gate comes later, cut to its lines of two ranges.
+    last = loads.staged_units(staged).where("passed").orderBy(F.desc("received_at"), F.desc("batch_id")).first()["batch_id"]
+    lowest = staged.where((F.col("batch_id") == last) & (F.col("row_id") > 0)).agg(F.min("row_id")).first()[0]
+    end = (lowest // width + 2) * width
+    before = staged.where(F.col("batch_id") != last)
+    after = before.unionAll(staged.where((F.col("batch_id") == last) & F.col("row_id").between(1, end - 1)))
+
+    write_line_history(loaded, before, f"{work}/kept", width)
+    first = files()
+    write_line_history(loaded, before, f"{work}/kept", width)
+    assert files() == first
+    got = write_line_history(loaded, after, f"{work}/kept", width)
+    replaced = {os.path.basename(os.path.dirname(f)) for f in first ^ files()}
+    assert replaced and replaced <= {f"key_range={lowest // width + i}" for i in (0, 1)}
+    fresh = write_line_history(loaded, after, f"{work}/fresh", width)
+    assert Counter(rows_of_spark(got)) == Counter(rows_of_spark(fresh))
+
+
+def test_history_of_nothing(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="history-")
+    assert write_line_history(target(spark, small_dir).limit(0), staged_lines(spark, small_dir).limit(0), work).isEmpty()
+
+
 def test_versions_of_made_up_lines(spark):
     loaded = spark.createDataFrame([(1, "a"), (2, None)], "row_id long, v string")
     later = spark.createDataFrame(
