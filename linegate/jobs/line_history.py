@@ -11,7 +11,7 @@ from linegate.jobs.loads import staged_units
 from linegate.operators.conform import conform_to_schema
 from linegate.operators.history import conflicting_rows, line_versions
 from linegate.schema import TARGET_COLUMNS
-from linegate.session import fresh_dir
+from linegate.session import checkpoint_root, fresh_dir
 from linegate.sources.tables import staged_lines, target
 from linegate.sources.target_table import list_dirs
 
@@ -48,7 +48,8 @@ def write_line_history(
 
     ``conflicts`` lists the row_ids for which one batch holds differing lines; that batch adds
     no version of them."""
-    passing = staged_units(staged).where("passed").select("batch_id")
+    checkpoint_root(staged.sparkSession)
+    passing = staged_units(staged).where("passed").select("batch_id").checkpoint()
     key_range = F.coalesce(F.expr(f"row_id div {int(keys_per_range)}"), F.lit(-1)).alias("key_range")
     lines = (
         conform_to_schema(staged, keep=["batch_id", "received_at"]).where("row_id > 0")
