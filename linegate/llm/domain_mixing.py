@@ -8,6 +8,7 @@ Only sums per domain reach the driver. Everything here is a DataFrame operation.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ TOLERANCE = 1e-4  # largest miss of a domain's tokens, relative to its target
 MOST_STEPS = 100
 LEAST_GAIN = 0.99  # a step that leaves more of the squared misses than this is the last
 
+log = logging.getLogger(__name__)
+
 
 def _words(text: Column) -> Column:
     """Runs of letters in lower case, so that punctuation doesn't hide a word."""
@@ -100,6 +103,7 @@ def fit_steps(members: DataFrame, weights: list[float], least: float = 0.0) -> l
     ``members`` has ``tokens`` and ``posteriors``. The token total is the smallest for which no
     domain has to shrink. A domain without tokens is left out. Each step is a single
     aggregation; its gradient is scaled by the domain's tokens, so it needs no step size.
+    If the weights can't be met, a warning tells how far each domain's tokens are off.
     """
     def totals(steps: list[list[float]]) -> list[float]:
         seen = F.col("tokens") * _rate(F.col("posteriors"), steps, least)
@@ -110,12 +114,13 @@ def fit_steps(members: DataFrame, weights: list[float], least: float = 0.0) -> l
     total = max((s / w for s, w in zip(start, weights, strict=True) if w > 0), default=0.0)
     steps: list[list[float]] = []
     loss = float("inf")
-    while total and len(steps) < MOST_STEPS:
+    while total:
         misses = [n - total * w if s else 0.0 for n, w, s in zip(totals(steps), weights, start, strict=True)]
         if all(abs(miss) <= TOLERANCE * total * w for miss, w in zip(misses, weights, strict=True)):
             break
         before, loss = loss, sum(miss**2 / s for miss, s in zip(misses, start, strict=True) if s)
-        if loss > LEAST_GAIN * before:
+        if loss > LEAST_GAIN * before or len(steps) == MOST_STEPS:
+            log.warning("After %d steps the domains' tokens are off by %s of %s", len(steps), misses, total)
             break
         steps.append([miss / s if s else 0.0 for miss, s in zip(misses, start, strict=True)])
     return steps

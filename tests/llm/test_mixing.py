@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+import logging
 import random
 
 import pytest
 
 import corpus_pipeline
-from linegate.llm.domain_mixing import mix_to_weights, repeat_by_rate
+from linegate.llm.domain_mixing import fit_steps, mix_to_weights, repeat_by_rate
 
 WORDS = {"a": ["red", "blue", "green"], "b": ["cat", "dog", "cow"], "c": ["one", "two", "six"]}
 
@@ -35,6 +37,33 @@ def test_expected_tokens_meet_the_weights(docs):
     assert {r.tokens for r in got if r.doc_id in (300, 301)} == {0}
 
 
+@pytest.mark.parametrize("least, reachable", [(0.0, True), (1.0, False)])
+def test_rates_are_as_good_as_the_best_of_a_grid(spark, caplog, least, reachable):
+    members, weights = [(10, [0.9, 0.1]), (20, [0.5, 0.5]), (30, [0.2, 0.8])], [0.6, 0.4]
+    if not reachable:
+        weights = [0.95, 0.05]
+    start = [sum(t * p[d] for t, p in members) for d in (0, 1)]
+    total = max(s / w for s, w in zip(start, weights, strict=True))
+
+    def loss(rates):
+        sums = [sum(t * r * p[d] for r, (t, p) in zip(rates, members, strict=True)) for d in (0, 1)]
+        return sum((n - total * w) ** 2 / s for n, w, s in zip(sums, weights, start, strict=True))
+
+    with caplog.at_level(logging.WARNING):
+        steps = fit_steps(spark.createDataFrame(members, "tokens long, posteriors array<double>"), weights, least)
+    assert ("off by" in caplog.text) != reachable
+    rates = []
+    for _, chances in members:
+        rate = 1.0
+        for step in steps:
+            rate = max(least, rate - sum(a * b for a, b in zip(step, chances, strict=True)))
+        rates.append(rate)
+    top = 6 if reachable else 80
+    grid = [least + (top - least) * i / 60 for i in range(61)]
+    best = min(map(loss, itertools.product(grid, repeat=3)))
+    assert loss(rates) <= 1.05 * best + 1e-3 * total
+
+
 def test_documents_repeat_by_their_rate(spark, docs):
     labelled = docs.select("doc_id", "domain")
     mixed = mix_to_weights(docs, labelled, {"a": 1, "b": 1, "c": 1}, least=1.0)
