@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linegate.jobs.loads import staged_units
 from linegate.operators.conform import conform_to_schema
 from linegate.operators.history import conflicting_rows, line_versions
+from linegate.operators.quality import rows_of
 from linegate.schema import TARGET_COLUMNS
 from linegate.session import checkpoint_root, fresh_dir
 from linegate.sources.tables import staged_lines, target
@@ -30,7 +31,7 @@ def _read(like: DataFrame, folder: str) -> DataFrame:
 
 def _replace_ranges(rows: DataFrame, folder: str) -> None:
     (
-        rows.hint("rebalance", "key_range").write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("key_range").parquet(folder)
     )
 
@@ -51,10 +52,7 @@ def write_line_history(
     checkpoint_root(staged.sparkSession)
     passing = staged_units(staged).where("passed").select("batch_id").checkpoint()
     key_range = F.coalesce(F.expr(f"row_id div {int(keys_per_range)}"), F.lit(-1)).alias("key_range")
-    lines = (
-        conform_to_schema(staged, keep=["batch_id", "received_at"]).where("row_id > 0")
-        .join(passing, on="batch_id", how="left_semi")
-    )
+    lines = rows_of(conform_to_schema(staged, keep=["batch_id", "received_at"]).where("row_id > 0"), passing, "batch_id")
     loaded = loaded.select(*TARGET_COLUMNS)
     versions = line_versions(loaded, lines).select("*", F.lit(0).cast("long").alias("n_inputs"), key_range)
 
@@ -68,13 +66,13 @@ def write_line_history(
             touched &= F.col("row_id") >= min(ranges) * keys_per_range
         lines = lines.where(touched)
         conflicts = conflicting_rows(lines, TARGET_COLUMNS).select("*", key_range)
-        _replace_ranges(conflicts, f"{folder}/conflicts")
+        _replace_ranges(conflicts.hint("rebalance", "key_range"), f"{folder}/conflicts")
         found = _read(conflicts, f"{folder}/conflicts").where(F.col("key_range").isin(ranges)).count()
         if found:
             log.warning("%d row_ids have differing lines in one batch; see %s/conflicts", found, folder)
         counts = F.broadcast(staged.sparkSession.createDataFrame(stale, inputs.schema))
         fresh = line_versions(loaded.where(touched), lines).select("*", key_range).join(counts, "key_range")
-        _replace_ranges(fresh, f"{folder}/versions")
+        _replace_ranges(fresh, f"{folder}/versions")  # its partitions are ranges of row_ids already
     return _read(versions, f"{folder}/versions").drop("key_range", "n_inputs")
 
 

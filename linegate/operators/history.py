@@ -19,8 +19,9 @@ def line_versions(
     holds differing rows of one key adds no version of it (see ``conflicting_rows``). Null and
     non-positive keys in ``later`` are left out.
 
-    Rows are combined per key and batch before they are put in order, so a key that is sent
-    very often takes one row per batch in its window."""
+    Rows are shuffled once, into ranges of the key. There they are combined per key and batch
+    before they are put in order, so a key that is sent very often takes one row per batch in
+    its window. The result stays in these ranges."""
     values = [c for c in loaded.columns if c != key]
     types = dict(later.dtypes)
     rows = loaded.select(
@@ -28,7 +29,7 @@ def line_versions(
     ).unionByName(later.where(F.col(key) > 0))
     digest = row_digest(values)
     sent = (
-        rows.groupBy(key, arrival, batch)
+        rows.repartitionByRange(key).groupBy(key, arrival, batch)
         .agg(F.min(digest).alias("_digest"), F.max(digest).alias("_other"), F.first(F.struct(*values)).alias("_row"))
         .where("_digest = _other")
     )

@@ -196,3 +196,10 @@ def test_summary_follows_every_load(spark, small_dir, monkeypatch):
     batches = staged.select("batch_id").distinct().count()
     assert len(touched) == 1 + (batches + 1) // 2 and max(touched[1:]) < touched[0]
     assert Counter(rows_of_spark(summary)) == Counter(rows_of_spark(monthly_sales.summarise_months(t.read())))
+
+
+def test_versions_take_one_shuffle(spark):
+    rows = spark.createDataFrame([(1, "a")], "row_id long, v string")
+    later = rows.select("*", F.lit(1).alias("batch_id"), F.current_timestamp().alias("received_at"))
+    plan = line_versions(rows, later)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
