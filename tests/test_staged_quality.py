@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from linegate.jobs import staged_quality as sq
+from linegate.plans.transform import transform_staged_batches
+from linegate.sources.tables import staged_lines
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -27,3 +29,13 @@ CASES = [
 def test_staged_job_matches_sql(spark, data_root, job, sql, folder):
     d = f"{data_root}/{folder}"
     assert_same_rows(job(spark, d), d, sql)
+
+
+def test_lines_of_passing_batches_are_told_apart_without_a_shuffle(spark, small_dir):
+    """Also if Spark takes the batches for too many to send to every task by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        lines = transform_staged_batches(staged_lines(spark, small_dir)).lines
+        assert "Exchange hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
