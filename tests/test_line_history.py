@@ -198,6 +198,18 @@ def test_summary_follows_every_load(spark, small_dir, monkeypatch):
     assert Counter(rows_of_spark(summary)) == Counter(rows_of_spark(monthly_sales.summarise_months(t.read())))
 
 
+def test_a_long_backlog_takes_few_loads(spark, small_dir, monkeypatch):
+    """One line that is already loaded, sent in 30 made-up batches."""
+    monkeypatch.setattr(loads, "MOST_LOADS", 2)
+    t, work, done = _seed(spark, small_dir), tempfile.mkdtemp(prefix="months-"), []
+    replay = loads.replay_staged_batches
+    monkeypatch.setattr(loads, "replay_staged_batches", lambda *a: done.append(replay(*a).count()))
+    line = staged_lines(spark, small_dir).limit(1).drop("batch_id")
+    staged = line.crossJoin(spark.range(30).withColumnRenamed("id", "batch_id"))
+    loads.replay_with_summary(spark, staged, t, f"{work}/state", f"{work}/summary")
+    assert done == [15, 15]
+
+
 def test_versions_take_one_shuffle(spark):
     rows = spark.createDataFrame([(1, "a")], "row_id long, v string")
     later = rows.select("*", F.lit(1).alias("batch_id"), F.current_timestamp().alias("received_at"))
