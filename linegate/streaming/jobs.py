@@ -12,6 +12,9 @@ Patterns used:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +29,38 @@ from linegate.sources.processed_csv import read_processed_csv
 from linegate.sources.target_table import TargetTable, list_dirs, path_exists
 
 
-def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Settings for streams that keep many keys, taken over by a query when it starts.
+
+    Every epoch opens and commits each partition of the state, however few rows it has, so
+    there is one partition per core. RocksDB keeps the keys on disk, not in the executors' heap.
+    A query that resumes from a checkpoint keeps the settings that it began with."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def _run(writer, checkpoint: str, available_now: bool = True, keyed_state: SparkSession | None = None) -> StreamingQuery:
+    """Start the query, with the settings for many keys in the given session if there is one."""
     w = writer.option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
-    q = w.start()
+    with _keyed_state(keyed_state) if keyed_state else nullcontext():
+        q = w.start()
     if available_now:
         q.awaitTermination()
     return q
@@ -90,7 +120,8 @@ def stream_distinct_orders(stream: DataFrame, out_dir: str, checkpoint: str, ava
     """Keep every distinct non-null order_id seen so far (streaming deduplication state),
     appending first sightings to a Parquet folder exactly once."""
     firsts = stream.where(F.col("order_id").isNotNull()).select("order_id").dropDuplicates(["order_id"])
-    return _run(firsts.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint, available_now)
+    writer = firsts.writeStream.format("parquet").option("path", out_dir).outputMode("append")
+    return _run(writer, checkpoint, available_now, keyed_state=stream.sparkSession)
 
 
 def stream_row_totals(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
