@@ -237,7 +237,8 @@ def stream_top_orders(stream: DataFrame, top_dir: str, checkpoint: str, k: int =
         top = audit.top_duplicate_keys_from_counts(best, ["order_id"], k)
         _overwrite_partitions(top.withColumn("epoch", F.lit(epoch_id).cast("long")), top_dir, ["epoch"])
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(merge_epoch), checkpoint, available_now)
+    writer = counts.writeStream.outputMode("update").foreachBatch(merge_epoch)
+    return _run(writer, checkpoint, available_now, keyed_state=spark)
 
 
 def read_top_orders(spark: SparkSession, top_dir: str) -> DataFrame:

@@ -33,3 +33,12 @@ def test_distinct_orders_keep_one_state_partition_per_core(many_partitions, tmp_
     assert [s["numShufflePartitions"] for s in states] == [spark.sparkContext.defaultParallelism]
     assert spark.conf.get(SETTING) == "37"
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5
+
+
+def test_top_orders_keep_one_state_partition_per_core(many_partitions, tmp_path):
+    spark = many_partitions
+    query = S.stream_top_orders(_lines(spark, f"{tmp_path}/in"), f"{tmp_path}/top", f"{tmp_path}/ckpt", 2)
+    states = query.lastProgress["stateOperators"]
+    assert {s["numShufflePartitions"] for s in states} == {spark.sparkContext.defaultParallelism}
+    assert spark.conf.get(SETTING) == "37"
+    assert [tuple(r) for r in S.read_top_orders(spark, f"{tmp_path}/top").collect()] == [(5, 5), (4, 4)]
