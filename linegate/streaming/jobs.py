@@ -100,20 +100,23 @@ def stream_incremental_load(
 
 
 def stream_quality_gate(stream: DataFrame, report_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Gate each arriving staged batch alone and write its report once, partitioned by
-    batch_id (a re-run epoch overwrites the same partitions)."""
+    """Gate each arriving staged batch alone and write its report once, in a folder per epoch
+    (a re-run epoch overwrites its own).
+
+    Spark reads every column of the stream for ``foreachBatch``, so those that the rules don't
+    need are dropped before it."""
+    lines = stream.select("batch_id", "order_date", "ship_date", "discount")
 
     def gate_epoch(batch: DataFrame, epoch_id: int) -> None:
         report = quality.gate_report(batch, quality.staged_rules(), ["batch_id"])
-        _overwrite_partitions(report, report_dir, ["batch_id"])
+        _overwrite_partitions(report.withColumn("epoch", F.lit(epoch_id).cast("long")), report_dir, ["epoch"])
 
-    return _run(stream.writeStream.foreachBatch(gate_epoch), checkpoint, available_now)
+    return _run(lines.writeStream.foreachBatch(gate_epoch), checkpoint, available_now)
 
 
 def read_gate_report(spark: SparkSession, report_dir: str) -> DataFrame:
-    return spark.read.parquet(report_dir).select(
-        F.col("batch_id").cast("long"), "rule_no", "message", "violating_rows", "failed", "batch_passed"
-    )
+    columns = "batch_id long, rule_no int, message string, violating_rows long, failed boolean, batch_passed boolean"
+    return _read_epochs(spark, report_dir, columns).drop("epoch")
 
 
 def stream_distinct_orders(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
