@@ -146,6 +146,22 @@ def exact_copies(df: DataFrame, key: str, value_columns: list[str], group: str,
     )
 
 
+def _summary_with_prior(staged: DataFrame, target_max: int, key: str, batch: str, arrival: str) -> DataFrame:
+    """One row per batch: its arrival, key range, rows without a usable key, and ``prior_max``, the
+    highest positive key of the target and all earlier batches."""
+    k = F.col(key)
+    positive = F.when(k > 0, k)
+    summary = staged.groupBy(batch).agg(
+        F.min(arrival).alias(arrival),
+        F.min(positive).alias(f"min_{key}"),
+        F.max(positive).alias(f"max_{key}"),
+        F.count_if(k.isNull() | (k <= 0)).cast("long").alias("nonpositive_or_null"),
+    )
+    return over_earlier(summary, F.max, F.greatest, f"max_{key}", arrival, batch).withColumn(
+        "prior_max", F.greatest(F.coalesce("earlier", F.lit(0)), F.lit(max(target_max, 0))).cast("long")
+    )
+
+
 def batch_key_ranges(
     staged: DataFrame, target_max: int, key: str = "row_id", batch: str = "batch_id", arrival: str = "received_at"
 ) -> DataFrame:
@@ -157,16 +173,7 @@ def batch_key_ranges(
     over one row per batch; the per-row comparison with the prior maximum is a
     join of the lines with that small per-batch table."""
     k = F.col(key)
-    positive = F.when(k > 0, k)
-    summary = staged.groupBy(batch).agg(
-        F.min(arrival).alias(arrival),
-        F.min(positive).alias(f"min_{key}"),
-        F.max(positive).alias(f"max_{key}"),
-        F.count_if(k.isNull() | (k <= 0)).cast("long").alias("nonpositive_or_null"),
-    )
-    with_prior = over_earlier(summary, F.max, F.greatest, f"max_{key}", arrival, batch).withColumn(
-        "prior_max", F.greatest(F.coalesce("earlier", F.lit(0)), F.lit(max(target_max, 0))).cast("long")
-    )
+    with_prior = _summary_with_prior(staged, target_max, key, batch, arrival)
     priors = with_prior.select(batch, "prior_max")
     below = (
         staged.where(k > 0)
@@ -191,12 +198,12 @@ def rows_below_prior(
     staged: DataFrame, target_max: int, key: str = "row_id", batch: str = "batch_id", arrival: str = "received_at"
 ) -> DataFrame:
     """The staged rows with 0 < key <= the prior maximum of their batch."""
-    ranges = batch_key_ranges(staged, target_max, key, batch, arrival).select(batch, "prior_max")
+    priors = _summary_with_prior(staged, target_max, key, batch, arrival).select(batch, "prior_max")
     k = F.col(key)
     return (
         staged.where(k > 0)
         .select(batch, key)
-        .join(ranges, on=batch, how="inner")
+        .join(priors, on=batch, how="inner")
         .where(k <= F.col("prior_max"))
         .select(batch, key, "prior_max")
     )

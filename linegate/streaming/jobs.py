@@ -155,8 +155,10 @@ def stream_late_rows(
 
     The running maximum is one number per epoch, kept in a small table partitioned by
     epoch; flagged rows are written partitioned by epoch too, so a re-run epoch rewrites
-    exactly what it wrote before."""
+    exactly what it wrote before. Columns that aren't needed are dropped before
+    ``foreachBatch``, which would read them all."""
     spark = stream.sparkSession
+    lines = stream.select("batch_id", "row_id", "received_at")
 
     def flag_epoch(batch: DataFrame, epoch_id: int) -> None:
         earlier = _read_epochs(spark, state_dir, "max_key long").where(F.col("epoch") < epoch_id)
@@ -166,7 +168,7 @@ def stream_late_rows(
         top = batch.where(F.col("row_id") > 0).agg(F.max("row_id").alias("max_key"))
         _overwrite_partitions(top.withColumn("epoch", F.lit(epoch_id).cast("long")), state_dir, ["epoch"])
 
-    return _run(stream.writeStream.foreachBatch(flag_epoch), checkpoint, available_now)
+    return _run(lines.writeStream.foreachBatch(flag_epoch), checkpoint, available_now)
 
 
 def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:

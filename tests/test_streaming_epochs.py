@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from linegate.operators import quality
+from linegate.operators import keys, quality
 from linegate.streaming import jobs as S
 
 
@@ -28,3 +28,15 @@ def test_the_gate_writes_a_folder_per_epoch_and_gets_its_columns_only(spark, tmp
     assert [d for d in os.listdir(f"{tmp_path}/report") if "=" in d] == ["epoch=0"]
     report = S.read_gate_report(spark, f"{tmp_path}/report")
     assert report.count() == 160 and report.where("batch_passed").count() == 160
+
+
+def test_late_rows_get_their_columns_only(spark, tmp_path, monkeypatch):
+    got, below = [], keys.rows_below_prior
+    monkeypatch.setattr(keys, "rows_below_prior", lambda df, *rest: got.append(df.columns) or below(df, *rest))
+    lines = spark.createDataFrame([(1, 5, "x"), (2, 3, "y")], "batch_id long, row_id long, product_name string")
+    lines = lines.withColumn("received_at", F.timestamp_seconds(F.col("batch_id") * 86_400))
+    lines.coalesce(1).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(lines.schema).parquet(f"{tmp_path}/in")
+    S.stream_late_rows(stream, 0, f"{tmp_path}/late", f"{tmp_path}/marks", f"{tmp_path}/ckpt")
+    assert got == [["batch_id", "row_id", "received_at"]]
+    assert [tuple(r) for r in S.read_late_rows(spark, f"{tmp_path}/late").collect()] == [(2, 3, 5)]
